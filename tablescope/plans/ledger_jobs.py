@@ -8,6 +8,8 @@ tables: revenue is ``amount``, the regions are ``region_name``, and so on.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -466,3 +468,9 @@ def ledger_rep_share(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness panel of the first five ledger columns."""
     return charts.completeness_panel(_ledger(spark, folder), 5)
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text that states what the job ``name`` returns, over the tables
+    as views under their own names (kept in ``sql/<name>.sql``)."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()
