@@ -24,7 +24,7 @@ from tablescope.functions.columns import (
     string_columns,
     type_class,
 )
-from tablescope.operators.profile import column_modes
+from tablescope.operators.profile import column_modes, long_values
 
 DEFAULT_TIMESTAMP_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
@@ -32,18 +32,15 @@ DEFAULT_TIMESTAMP_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 def _fill_numeric(df: DataFrame, cols: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
     if not cols:
         return df
-    aggs = []
-    for i, c in enumerate(cols):
-        x = num(df, c)
-        med = F.percentile_approx(x, 0.5, accuracy) if approx else F.median(x)
-        aggs += [med.cast("double").alias(f"m{i}"), F.count_if(missing(df, c)).alias(f"g{i}")]
-    row = df.agg(*aggs).first()
-    fills = {c: (row[f"m{i}"], row[f"g{i}"]) for i, c in enumerate(cols)}
+    med = F.percentile_approx("x", 0.5, accuracy) if approx else F.median("x")
+    fits = long_values(df, cols, keep_missing=True).groupBy("column_name").agg(
+        med.cast("double").alias("m"), F.count_if(F.col("x").isNull()).alias("gaps")
+    )
+    fills = {r["column_name"]: (r["m"], r["gaps"]) for r in fits.collect()}
     out = []
     for name in df.columns:
         if name in fills and fills[name][1] > 0:
-            value, _ = fills[name]
-            filled = F.coalesce(num(df, name), F.lit(value).cast("double"))
+            filled = F.coalesce(num(df, name), F.lit(fills[name][0]).cast("double"))
             out.append(filled.alias(name))
         else:
             out.append(q(name))

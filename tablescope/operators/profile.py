@@ -17,7 +17,6 @@ from tablescope.functions.columns import (
     NUMERIC,
     STRING,
     TIMESTAMP,
-    chunks,
     field,
     inline_rows,
     missing,
@@ -136,49 +135,54 @@ def detect_date_columns(df: DataFrame) -> DataFrame:
     return inline_rows(bad, rows).where(F.col("bad") == 0).drop("bad")
 
 
-def _numeric_stats(df: DataFrame, cols: Sequence[str], quartiles: str | None) -> DataFrame:
-    """One row per numeric column with count, moments, extremes and quartiles.
+def long_values(df: DataFrame, cols: Sequence[str], keep_missing: bool = False) -> DataFrame:
+    """(column_name, x): every present value of the numeric columns as double,
+    one row per cell (missing cells too with ``keep_missing``). Aggregating
+    this long table by column keeps a fixed number of compiled aggregates
+    however wide the table is."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), num(df, c).alias("x")) for c in cols])
+    long = df.select(F.explode(cells).alias("cv")).select("cv.column_name", "cv.x")
+    return long if keep_missing else long.where(F.col("x").isNotNull())
 
-    ``quartiles`` is ``"exact"`` (linear interpolation), ``"approx"`` or None.
-    """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = num(df, c)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"sd{i}"),
-            F.skewness(x).alias(f"sk{i}"),
-            F.kurtosis(x).alias(f"ku{i}"),
-            F.var_pop(x).alias(f"vp{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-        if quartiles == "exact":
-            aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"qs{i}"))
-        elif quartiles == "approx":
-            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], 10000).alias(f"qs{i}"))
-    one = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(cols):
-        flat = F.col(f"vp{i}") == 0
-        qs = F.col(f"qs{i}") if quartiles else F.array(*[F.lit(None).cast("double")] * 3)
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("n"),
-                F.col(f"mean{i}").alias("mean"),
-                F.col(f"sd{i}").alias("std"),
-                F.when(flat, None).otherwise(F.col(f"sk{i}")).alias("skewness"),
-                F.when(flat, None).otherwise(F.col(f"ku{i}")).alias("kurtosis"),
-                F.col(f"min{i}").alias("min"),
-                F.col(f"max{i}").alias("max"),
-                qs[0].cast("double").alias("q25"),
-                qs[1].cast("double").alias("median"),
-                qs[2].cast("double").alias("q75"),
-            )
-        )
-    return inline_rows(one, rows)
+
+def _column_order(cols: Sequence[str]) -> Column:
+    return F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])[F.col("column_name")]
+
+
+def _numeric_stats(df: DataFrame, cols: Sequence[str], quartiles: str | None) -> DataFrame:
+    """One row per numeric column with a value: count, moments, extremes and
+    quartiles. ``quartiles`` is ``"exact"`` (linear interpolation),
+    ``"approx"`` or None."""
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.skewness("x").alias("sk"),
+        F.kurtosis("x").alias("ku"),
+        F.var_pop("x").alias("vp"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    ]
+    if quartiles == "exact":
+        aggs.append(F.percentile("x", [0.25, 0.5, 0.75]).alias("qs"))
+    elif quartiles == "approx":
+        aggs.append(F.percentile_approx("x", [0.25, 0.5, 0.75], 10000).alias("qs"))
+    stats = long_values(df, cols).groupBy("column_name").agg(*aggs)
+    flat = F.col("vp") == 0
+    qs = F.col("qs") if quartiles else F.array(*[F.lit(None).cast("double")] * 3)
+    return stats.select(
+        "column_name",
+        F.col("n").cast("long").alias("n"),
+        "mean",
+        "std",
+        F.when(flat, None).otherwise(F.col("sk")).alias("skewness"),
+        F.when(flat, None).otherwise(F.col("ku")).alias("kurtosis"),
+        "min",
+        "max",
+        qs[0].cast("double").alias("q25"),
+        qs[1].cast("double").alias("median"),
+        qs[2].cast("double").alias("q75"),
+    ).orderBy(_column_order(cols))
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -198,67 +202,63 @@ def approx_column_quartiles(df: DataFrame, columns: Sequence[str] | None = None,
     """Exact count and extremes with approximate quartiles (rank error about
     1/accuracy of the count), from mergeable sketches with bounded memory."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = num(df, c)
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-            F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"qs{i}"),
-        ]
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"max{i}").alias("max"),
-            F.col(f"qs{i}")[0].alias("q25"),
-            F.col(f"qs{i}")[1].alias("median"),
-            F.col(f"qs{i}")[2].alias("q75"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return inline_rows(one, rows).where(F.col("n") > 0)
+    stats = long_values(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+        F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("qs"),
+    )
+    return stats.orderBy(_column_order(cols)).select(
+        "column_name", "n", "min", "max",
+        F.col("qs")[0].alias("q25"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q75"),
+    )
 
 
-def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None, batch: int = 64) -> DataFrame:
+def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r of every numeric column pair i < j over rows where both are
     present, with the number of such rows; pairs without a defined r are left
-    out. Pairs are aggregated in batches so wide tables keep compact plans."""
+    out. Each row is unpivoted into one (pair, x, y) row per complete pair, so
+    the aggregation has four compiled aggregates whatever the column count."""
     cols = list(columns) if columns is not None else numeric_columns(df)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    spark = df.sparkSession
-    schema = "column_a string, column_b string, r double, n bigint"
     if not pairs:
-        return spark.createDataFrame([], schema)
-    parts = []
-    for group in chunks(pairs, batch):
-        aggs, rows = [], []
-        for k, (a, b) in enumerate(group):
-            x, y = num(df, a), num(df, b)
-            aggs += [
-                F.regr_count(y, x).alias(f"n{k}"),
-                F.regr_sxy(y, x).alias(f"sxy{k}"),
-                F.regr_sxx(y, x).alias(f"sxx{k}"),
-                F.regr_syy(y, x).alias(f"syy{k}"),
-            ]
-            r = F.try_divide(F.col(f"sxy{k}"), F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}")))
-            r = F.when((F.col(f"sxx{k}") > 0) & (F.col(f"syy{k}") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-            rows.append(
-                F.struct(
-                    F.lit(a).alias("column_a"),
-                    F.lit(b).alias("column_b"),
-                    r.alias("r"),
-                    F.col(f"n{k}").cast("long").alias("n"),
-                )
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, r double, n bigint")
+    values = df.select(*[num(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    index = {c: i for i, c in enumerate(cols)}
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("pair"),
+                F.col(f"v{index[a]}").alias("x"),
+                F.col(f"v{index[b]}").alias("y"),
             )
-        parts.append(inline_rows(df.agg(*aggs), rows))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where((F.col("n") >= 2) & F.col("r").isNotNull())
+            for k, (a, b) in enumerate(pairs)
+        ]
+    )
+    long = values.select(F.explode(cells).alias("e")).select("e.pair", "e.x", "e.y")
+    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    return (
+        stats.select(
+            F.element_at(names_a, F.col("pair") + 1).alias("column_a"),
+            F.element_at(names_b, F.col("pair") + 1).alias("column_b"),
+            r.alias("r"),
+            F.col("n").cast("long").alias("n"),
+            "pair",
+        )
+        .where((F.col("n") >= 2) & F.col("r").isNotNull())
+        .orderBy("pair")
+        .drop("pair")
+    )
 
 
 def strong_correlations(df: DataFrame, threshold: float = 0.7, columns: Sequence[str] | None = None) -> DataFrame:

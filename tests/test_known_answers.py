@@ -196,3 +196,10 @@ def test_nan_is_missing(spark):
     df = one_col(spark, [1.0, float("nan"), None, 3.0])
     missing = profile.missing_profile(df).first()
     assert missing.missing_count == 2
+
+
+def test_flags_keep_every_row_when_the_column_is_empty(spark):
+    df = spark.createDataFrame([(None, "a"), (None, "b")], "x double, s string")
+    assert outliers.flag_anomalies_iqr(df, "x").count() == 2
+    assert outliers.flag_anomalies_zscore(df, "x").count() == 2
+    assert outliers.iqr_bounds_summary(df, ["x"]).first().n_outliers == 0
