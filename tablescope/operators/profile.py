@@ -24,6 +24,7 @@ from tablescope.functions.columns import (
     num,
     numeric_columns,
     q,
+    spread,
     string_columns,
     type_class,
 )
@@ -167,7 +168,10 @@ def _numeric_stats(df: DataFrame, cols: Sequence[str], quartiles: str | None) ->
         aggs.append(F.percentile("x", [0.25, 0.5, 0.75]).alias("qs"))
     elif quartiles == "approx":
         aggs.append(F.percentile_approx("x", [0.25, 0.5, 0.75], 10000).alias("qs"))
-    stats = long_values(df, cols).groupBy("column_name").agg(*aggs)
+    # Exact quartiles keep a count per distinct value, the heaviest part of
+    # this aggregation; a small single-file input is spread over the cores.
+    source = spread(df.select(*[q(c) for c in cols])) if quartiles == "exact" else df
+    stats = long_values(source, cols).groupBy("column_name").agg(*aggs)
     flat = F.col("vp") == 0
     qs = F.col("qs") if quartiles else F.array(*[F.lit(None).cast("double")] * 3)
     return stats.select(
