@@ -21,6 +21,7 @@ from tablescope.functions.columns import (
     string_columns,
     type_class,
 )
+from tablescope.functions.quantiles import exact_quantiles
 from tablescope.functions.ranking import running_totals
 from tablescope.operators.trends import month_of
 
@@ -134,10 +135,15 @@ def box_data(df: DataFrame, x: str, y: str | None = None, approx: bool = False,
     pts = df.select(group.alias("group_value"), value.alias("v")).where(F.col("v").isNotNull())
     if y is not None:
         pts = pts.where(F.col("group_value").isNotNull())
-    quart = (
-        F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy) if approx else F.percentile("v", [0.25, 0.5, 0.75])
-    )
-    stats = pts.groupBy("group_value").agg(F.count(F.lit(1)).alias("n"), quart.alias("qs")).select(
+    if approx:
+        stats = pts.groupBy("group_value").agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("qs")
+        )
+    else:
+        stats = exact_quantiles(pts, ["group_value"], [0.25, 0.5, 0.75], value="v").select(
+            "group_value", "n", F.array("q0", "q1", "q2").alias("qs")
+        )
+    stats = stats.select(
         "group_value",
         "n",
         F.col("qs")[0].cast("double").alias("q1"),

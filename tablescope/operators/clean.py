@@ -24,6 +24,7 @@ from tablescope.functions.columns import (
     string_columns,
     type_class,
 )
+from tablescope.functions.quantiles import exact_quantiles
 from tablescope.operators.profile import column_modes, long_values
 
 DEFAULT_TIMESTAMP_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
@@ -32,15 +33,21 @@ DEFAULT_TIMESTAMP_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 def _fill_numeric(df: DataFrame, cols: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
     if not cols:
         return df
-    med = F.percentile_approx("x", 0.5, accuracy) if approx else F.median("x")
-    fits = long_values(df, cols, keep_missing=True).groupBy("column_name").agg(
-        med.cast("double").alias("m"), F.count_if(F.col("x").isNull()).alias("gaps")
-    )
-    fills = {r["column_name"]: (r["m"], r["gaps"]) for r in fits.collect()}
+    gaps_row = df.agg(*[F.count_if(missing(df, c)).alias(f"g{i}") for i, c in enumerate(cols)]).first()
+    gaps = {c: gaps_row[f"g{i}"] for i, c in enumerate(cols)}
+    todo = [c for c in cols if gaps[c] > 0]
+    if not todo:
+        return df
+    long = long_values(df, todo)
+    if approx:
+        fits = long.groupBy("column_name").agg(F.percentile_approx("x", 0.5, accuracy).cast("double").alias("q0"))
+    else:
+        fits = exact_quantiles(long, ["column_name"], [0.5])
+    medians = {r["column_name"]: r["q0"] for r in fits.collect()}
     out = []
     for name in df.columns:
-        if name in fills and fills[name][1] > 0:
-            filled = F.coalesce(num(df, name), F.lit(fills[name][0]).cast("double"))
+        if name in todo:
+            filled = F.coalesce(num(df, name), F.lit(medians.get(name)).cast("double"))
             out.append(filled.alias(name))
         else:
             out.append(q(name))

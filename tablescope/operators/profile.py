@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescope.functions.quantiles import exact_quantiles
 from tablescope.functions.columns import (
     NUMERIC,
     STRING,
@@ -24,7 +25,6 @@ from tablescope.functions.columns import (
     num,
     numeric_columns,
     q,
-    spread,
     string_columns,
     type_class,
 )
@@ -152,8 +152,8 @@ def _column_order(cols: Sequence[str]) -> Column:
 
 def _numeric_stats(df: DataFrame, cols: Sequence[str], quartiles: str | None) -> DataFrame:
     """One row per numeric column with a value: count, moments, extremes and
-    quartiles. ``quartiles`` is ``"exact"`` (linear interpolation),
-    ``"approx"`` or None."""
+    quartiles. ``quartiles`` is ``"exact"`` (linear interpolation between
+    order statistics, bounded memory per task), ``"approx"`` or None."""
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.avg("x").alias("mean"),
@@ -164,14 +164,15 @@ def _numeric_stats(df: DataFrame, cols: Sequence[str], quartiles: str | None) ->
         F.min("x").alias("min"),
         F.max("x").alias("max"),
     ]
-    if quartiles == "exact":
-        aggs.append(F.percentile("x", [0.25, 0.5, 0.75]).alias("qs"))
-    elif quartiles == "approx":
+    if quartiles == "approx":
         aggs.append(F.percentile_approx("x", [0.25, 0.5, 0.75], 10000).alias("qs"))
-    # Exact quartiles keep a count per distinct value, the heaviest part of
-    # this aggregation; a small single-file input is spread over the cores.
-    source = spread(df.select(*[q(c) for c in cols])) if quartiles == "exact" else df
-    stats = long_values(source, cols).groupBy("column_name").agg(*aggs)
+    long = long_values(df, cols)
+    stats = long.groupBy("column_name").agg(*aggs)
+    if quartiles == "exact":
+        qs = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75]).select(
+            "column_name", F.array("q0", "q1", "q2").alias("qs")
+        )
+        stats = stats.join(qs, "column_name", "left")
     flat = F.col("vp") == 0
     qs = F.col("qs") if quartiles else F.array(*[F.lit(None).cast("double")] * 3)
     return stats.select(

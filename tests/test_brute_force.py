@@ -103,3 +103,21 @@ def test_few_values_are_never_flagged(spark):
     df = spark.createDataFrame([(float(v),) for v in range(20)] + [(None,)], "x double")
     assert iforest.flag_anomalies_iforest(df, "x").where("is_anomaly").count() == 0
     assert iforest.outlier_counts_iforest(df, ["x"]).first().n_outliers is None
+
+
+def test_exact_quantiles_with_and_without_refinement(spark, tmp_path):
+    from tablescope.functions.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(0)
+    # Made-up groups: continuous values, heavy ties, and a single value.
+    rows = [("a", float(v)) for v in rng.normal(0, 1, 20000).round(3)]
+    rows += [("b", float(v)) for v in rng.integers(0, 5, 3000)] + [("c", 7.0)]
+    path = str(tmp_path / "values")
+    spark.createDataFrame(rows, "g string, x double").write.parquet(path)
+    df = spark.read.parquet(path)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
+    for limit in (10**9, 300):
+        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, ["g"], probs, limit=limit).collect()}
+        for g in "abc":
+            want = np.quantile(np.array([v for k, v in rows if k == g]), probs)
+            assert np.allclose(got[g], want, rtol=0, atol=1e-12), (g, limit)
