@@ -5,7 +5,9 @@ does not hold for a group of billions of distinct values. Here each quantile
 is found by narrowing a bracket instead:
 
 1. count the values of every group, giving the 0-based ranks that the linear
-   interpolation at ``p * (n - 1)`` needs;
+   interpolation at ``p * (n - 1)`` needs; when no group has more than
+   ``limit`` values, one ``percentile`` aggregation answers directly, since
+   its count per distinct value is then bounded too;
 2. while a bracket holds more than ``limit`` values, take a quantile sketch of
    only the values inside it (``percentile_approx`` on a fixed grid) and
    shrink the bracket around the target ranks, about 400-fold per round;
@@ -53,8 +55,17 @@ def exact_quantiles(
         values = values.withColumn("_all", F.lit(0))
         keys = ["_all"]
     vals = values.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_x"))
-    probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_pi int, _p double")
     counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    widest = counts.agg(F.max("n")).first()[0]
+    if widest is None or widest <= limit:
+        # Every group is small enough for one task to hold a count per
+        # distinct value: ``percentile`` answers in one aggregation.
+        small = vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile("_x", [float(p) for p in probs]).alias("_qs")
+        )
+        wide = small.select(*keys, "n", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
+        return wide.drop("_all") if whole else wide
+    probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_pi int, _p double")
     targets = (
         counts.crossJoin(F.broadcast(probs_df))
         .withColumn("_pos", F.col("_p") * (F.col("n") - 1))

@@ -271,42 +271,62 @@ def strong_correlations(df: DataFrame, threshold: float = 0.7, columns: Sequence
     return pair_correlations(df, columns).where(F.abs("r") > threshold)
 
 
-def _k2(n: Column, g1: Column, g2: Column) -> Column:
-    """D'Agostino-Pearson omnibus statistic from population skewness and
-    excess kurtosis (D'Agostino 1970; Anscombe and Glynn 1983)."""
-    n = n.cast("double")
-    y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2.0 * (beta2 - 1)) - 1
-    delta = 1.0 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    yy = F.when(y == 0, F.lit(1.0)).otherwise(y)
-    z1 = F.when(y == 0, F.lit(0.0)).otherwise(delta * F.log(yy / alpha + F.sqrt((yy / alpha) * (yy / alpha) + 1)))
-    b2 = g2 + 3.0
-    e = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (b2 - e) / F.sqrt(var_b2)
-    sqrt_beta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + F.sqrt(1 + 4.0 / (sqrt_beta1 * sqrt_beta1)))
-    term1 = 1 - 2.0 / (9.0 * a)
-    denom = 1 + x * F.sqrt(2.0 / (a - 4.0))
-    term2 = F.signum(denom) * F.cbrt((1 - 2.0 / a) / F.abs(denom))
-    z2 = (term1 - term2) / F.sqrt(2.0 / (9.0 * a))
-    return z1 * z1 + z2 * z2
+def _with_k2(stats: DataFrame) -> DataFrame:
+    """Add the D'Agostino-Pearson omnibus statistic ``k2`` from ``n``,
+    population ``skewness`` and excess ``kurtosis`` (D'Agostino 1970;
+    Anscombe and Glynn 1983), one intermediate at a time so that no term is
+    repeated inside one expression."""
+    c = F.col
+    n = c("_n")
+    step = stats.withColumn("_n", c("n").cast("double"))
+    step = step.select(
+        "*",
+        (c("skewness") * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))).alias("_y"),
+        (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))).alias("_beta2"),
+        (
+            (c("kurtosis") + 3.0 - 3.0 * (n - 1) / (n + 1))
+            / F.sqrt(24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5)))
+        ).alias("_x"),
+        (
+            6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+        ).alias("_sb1"),
+    )
+    step = step.select(
+        "*",
+        (F.sqrt(2.0 * (c("_beta2") - 1)) - 1).alias("_w2"),
+        (6.0 + 8.0 / c("_sb1") * (2.0 / c("_sb1") + F.sqrt(1 + 4.0 / (c("_sb1") * c("_sb1"))))).alias("_a"),
+    )
+    step = step.select(
+        "*",
+        (c("_y") / F.sqrt(2.0 / (c("_w2") - 1))).alias("_u"),
+        (1 + c("_x") * F.sqrt(2.0 / (c("_a") - 4.0))).alias("_den"),
+    )
+    step = step.select(
+        "*",
+        F.when(c("_y") == 0, F.lit(0.0))
+        .otherwise(F.log(c("_u") + F.sqrt(c("_u") * c("_u") + 1)) / F.sqrt(0.5 * F.log(c("_w2"))))
+        .alias("_z1"),
+        (
+            ((1 - 2.0 / (9.0 * c("_a"))) - F.signum(c("_den")) * F.cbrt((1 - 2.0 / c("_a")) / F.abs(c("_den"))))
+            / F.sqrt(2.0 / (9.0 * c("_a")))
+        ).alias("_z2"),
+    )
+    temp = ["_n", "_y", "_beta2", "_x", "_sb1", "_w2", "_a", "_u", "_den", "_z1", "_z2"]
+    return step.withColumn("k2", c("_z1") * c("_z1") + c("_z2") * c("_z2")).drop(*temp)
 
 
 def normality_test(df: DataFrame, columns: Sequence[str] | None = None, min_values: int = 9) -> DataFrame:
     """D'Agostino-Pearson test per numeric column with at least ``min_values``
     values; computed entirely from count, skewness and kurtosis."""
     stats = _numeric_stats(df, list(columns) if columns is not None else numeric_columns(df), None)
-    k2 = _k2(F.col("n"), F.col("skewness"), F.col("kurtosis"))
-    p = F.exp(-k2 / 2.0)
-    return stats.where(F.col("n") >= min_values).select(
+    tested = _with_k2(stats.where(F.col("n") >= min_values))
+    p = F.exp(-F.col("k2") / 2.0)
+    return tested.select(
         "column_name",
         "n",
         "skewness",
         "kurtosis",
-        k2.alias("k2"),
+        "k2",
         p.alias("p"),
         (p > 0.05).alias("is_normal"),
     )

@@ -253,6 +253,20 @@ def ledger_quality_stage(spark: SparkSession, folder: str) -> DataFrame:
     return stage_findings(spark, "quality", tables)
 
 
+def ledger_profile_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings of the profile stage (numeric and text profiles, strong
+    correlations, normality) on the cleaned ledger."""
+    cleaned = _ledger_cleaned(spark, folder)
+    return stage_findings(spark, "profile", profile_stage(cleaned))
+
+
+def ledger_feature_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ledger with the feature stage's columns: calendar parts of
+    the date, log of the metric and frequency of the main dimension."""
+    cleaned = _ledger_cleaned(spark, folder)
+    return feature_stage(cleaned, choose_roles(cleaned))["features"]
+
+
 def ledger_insight_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Findings of the insight stage on the cleaned ledger."""
     cleaned = _ledger_cleaned(spark, folder)
