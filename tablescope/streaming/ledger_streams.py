@@ -17,6 +17,7 @@ provider so that state lives on local disk rather than in executor memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -40,23 +41,29 @@ def arrivals(spark: SparkSession, path: str, schema: T.StructType, files_per_bat
 
 def read_result(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of an upserted result table."""
-    versions = spark.read.parquet(table)
-    latest = versions.agg(F.max(VERSION).alias("latest"))
-    return versions.join(F.broadcast(latest), versions[VERSION] == latest["latest"]).drop(VERSION, "latest")
+    versions = _versions(spark, table)
+    if not versions:
+        raise ValueError(f"no result has been written to {table} yet")
+    return spark.read.parquet(f"{table}/{VERSION}={versions[-1]}")
+
+
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers present in a result table, from its file listing."""
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except AnalysisException:
+        return []
+    found = {re.search(rf"/{VERSION}=(\d+)/", f) for f in files}
+    return sorted({int(m.group(1)) for m in found if m})
 
 
 def _upsert(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            history = spark.read.parquet(table)
-            before = history.where(F.col(VERSION) < batch_id)
-            prev_version = before.agg(F.max(VERSION)).first()[0]
-        except AnalysisException:
-            prev_version = None
+        earlier = [v for v in _versions(spark, table) if v < batch_id]
         changed = batch.select(*batch.columns)
-        if prev_version is not None:
-            prev = spark.read.parquet(table).where(F.col(VERSION) == prev_version).drop(VERSION)
+        if earlier:
+            prev = spark.read.parquet(f"{table}/{VERSION}={earlier[-1]}")
             kept = prev.join(changed.select(*keys), on=list(keys), how="left_anti")
             merged = kept.unionByName(changed)
         else:
