@@ -124,5 +124,15 @@ def inline_rows(df: DataFrame, rows: Sequence[Column]) -> DataFrame:
     return df.select(F.inline(F.array(*rows)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer
+    partitions than that (a small input from a few files or row groups), so a
+    CPU-heavy step runs in parallel; a large input is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def chunks(items: Sequence, size: int) -> list[Sequence]:
     return [items[i : i + size] for i in range(0, len(items), size)]

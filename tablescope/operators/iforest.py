@@ -7,9 +7,9 @@ sees at most ``pool`` values per column whatever the table size.
 
 Scoring: with a single column every tree cuts the number line at its split
 points, so the whole forest is a step function of the value. Between two
-consecutive split points of all trees the score is constant. Rows are mapped
-to their interval with a vectorised binary search (numpy in an Arrow-batched
-pandas UDF); a flag rule compiles to a handful of JVM range predicates.
+consecutive split points of all trees the score is constant. Values are
+counted per interval with a binary search (numpy on Arrow batches), and a
+flag rule compiles to a handful of JVM range predicates.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions.columns import inline_rows, num, numeric_columns, require
+from tablescope.functions.columns import num, numeric_columns, require, spread
 
 EULER_GAMMA = 0.5772156649
 MIN_VALUES = 50
@@ -122,36 +122,49 @@ def fit_forest(pool: np.ndarray, n_trees: int = 100, max_samples: int = 256, see
 
 def sample_pools(df: DataFrame, cols: Sequence[str], counts: dict[str, int], pool: int, seed: int) -> dict[str, np.ndarray]:
     """Uniform random samples of up to ``pool`` present values per column,
-    taken with one Bernoulli pass on the executors."""
+    taken with one Bernoulli pass on the executors and brought back through
+    Arrow (at most about ``pool`` values per column)."""
     fractions = {c: min(1.0, (pool + 6.0 * math.sqrt(pool) + 50.0) / max(counts[c], 1)) for c in cols}
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("c"), num(df, c).alias("v")) for c in cols])).alias("cv")
     ).select("cv.c", "cv.v")
     frac = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(fractions[c]))])
-    picked = stacked.where(F.col("v").isNotNull() & (F.rand(seed) < frac[F.col("c")])).collect()
+    picked = stacked.where(F.col("v").isNotNull() & (F.rand(seed) < frac[F.col("c")])).toArrow()
+    names = np.asarray(picked.column("c").to_pylist(), dtype=object)
+    values = picked.column("v").to_numpy(zero_copy_only=False).astype(float)
     rng = np.random.default_rng(seed)
     out = {}
     for c in cols:
-        vals = np.asarray([r["v"] for r in picked if r["c"] == c], dtype=float)
+        vals = values[names == c]
         if len(vals) > pool:
             vals = rng.choice(vals, size=pool, replace=False)
         out[c] = vals
     return out
 
 
-def _interval_udf(forests: dict[str, StepForest]):
-    splits = {c: f.splits for c, f in forests.items()}
+def interval_counts(df: DataFrame, forests: dict[str, StepForest]) -> DataFrame:
+    """(c, i, n): how many present values of each column fall in each interval
+    of its forest. The interval is a binary search over the forest's split
+    points, done by numpy on Arrow batches; the counts are a Spark aggregation."""
+    cols = list(forests)
+    splits = {c: forests[c].splits for c in cols}
 
     @F.pandas_udf(T.IntegerType())
     def interval(name: pd.Series, value: pd.Series) -> pd.Series:
         out = np.zeros(len(value), dtype=np.int32)
+        names, vals = name.to_numpy(), value.to_numpy()
         for c, cuts in splits.items():
-            mask = (name == c).to_numpy()
+            mask = names == c
             if mask.any():
-                out[mask] = np.searchsorted(cuts, value.to_numpy()[mask], side="right")
+                out[mask] = np.searchsorted(cuts, vals[mask], side="right")
         return pd.Series(out)
 
-    return interval
+    values = spread(df.select(*[num(df, c).alias(f"_v{k}") for k, c in enumerate(cols)]))
+    cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"_v{k}").alias("v")) for k, c in enumerate(cols)])
+    long = values.select(F.explode(cells).alias("e")).select("e.c", "e.v").where(F.col("v").isNotNull())
+    return long.select("c", interval(F.col("c"), F.col("v")).alias("i")).groupBy("c", "i").agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def _in_ranges(x: Column, ranges: list[tuple[float | None, float | None]]) -> Column:
@@ -208,15 +221,7 @@ def outlier_counts_iforest(
     if fit_cols:
         pools = sample_pools(df, fit_cols, counts, pool, seed)
         forests = {c: fit_forest(pools[c], n_trees, max_samples, seed) for c in fit_cols}
-        stacked = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("c"), num(df, c).alias("v")) for c in fit_cols])).alias("cv")
-        ).select("cv.c", "cv.v").where(F.col("v").isNotNull())
-        per_interval = (
-            stacked.select("c", _interval_udf(forests)(F.col("c"), F.col("v")).alias("i"))
-            .groupBy("c", "i")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
+        per_interval = interval_counts(df, forests).collect()
         for c in fit_cols:
             rows = [(r["i"], r["n"]) for r in per_interval if r["c"] == c]
             idx = np.asarray([i for i, _ in rows], dtype=int)
@@ -270,4 +275,4 @@ def flag_anomalies_iforest(
     return df.withColumn("is_anomaly", F.coalesce(F.when(x.isNotNull(), flag), F.lit(False)))
 
 
-__all__ = ["StepForest", "fit_forest", "outlier_counts_iforest", "flag_anomalies_iforest", "inline_rows"]
+__all__ = ["StepForest", "fit_forest", "outlier_counts_iforest", "flag_anomalies_iforest"]
