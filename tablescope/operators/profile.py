@@ -18,7 +18,6 @@ from tablescope.functions.columns import (
     NUMERIC,
     STRING,
     TIMESTAMP,
-    field,
     inline_rows,
     missing,
     missing_cells,
@@ -459,5 +458,4 @@ __all__ = [
     "missing_profile",
     "imputation_advice",
     "approx_distinct_profile",
-    "field",
 ]

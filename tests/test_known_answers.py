@@ -203,3 +203,14 @@ def test_flags_keep_every_row_when_the_column_is_empty(spark):
     assert outliers.flag_anomalies_iqr(df, "x").count() == 2
     assert outliers.flag_anomalies_zscore(df, "x").count() == 2
     assert outliers.iqr_bounds_summary(df, ["x"]).first().n_outliers == 0
+
+
+def test_tiny_groups_give_no_test_instead_of_an_error(spark):
+    from tablescope.operators.questions import compare_groups
+
+    df = spark.createDataFrame([(1.0, "a"), (2.0, "b")], "v double, g string")
+    assert {r.p_value for r in compare_groups(df, "g", "v").collect()} == {None}
+    row = significance.t_test(df, "v", "g").first()
+    assert row.status == "insufficient_data" and row.p is None
+    assert significance.anova(df, "v", "g").first().status == "insufficient_data"
+    assert significance.mann_whitney_test(df, "v", "g").first().status == "insufficient_data"
