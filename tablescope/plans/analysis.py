@@ -285,10 +285,11 @@ def ledger_dashboard_stage(spark: SparkSession, folder: str) -> DataFrame:
     return stage_findings(spark, "dashboard", dashboard_stage(cleaned, choose_roles(cleaned)))
 
 
-def analyze_csv_upload(spark: SparkSession, path: str) -> DataFrame:
+def analyze_csv_upload(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read an uploaded CSV file (or folder of files) and run the full
-    analysis; returns its findings."""
-    return analyze(read_csv(spark, path))["findings"]
+    analysis; returns its findings. Without ``multi_line`` (no quoted line
+    breaks) large files are read in parallel splits."""
+    return analyze(read_csv(spark, path, multi_line=multi_line))["findings"]
 
 
 def analyze_database_table(

@@ -40,7 +40,8 @@ def clean_to_csv(df: DataFrame, target: str) -> CleanExport:
     return CleanExport(table, rows_read, removed)
 
 
-def clean_uploads_to_csv(spark: SparkSession, uploads: str, target: str) -> CleanExport:
+def clean_uploads_to_csv(spark: SparkSession, uploads: str, target: str, multi_line: bool = True) -> CleanExport:
     """Read a folder of uploaded CSV files as one table, clean it and write
-    the downloadable CSV to ``target``."""
-    return clean_to_csv(read_csv(spark, uploads), target)
+    the downloadable CSV to ``target``. Without ``multi_line`` (no quoted line
+    breaks) large files are read in parallel splits."""
+    return clean_to_csv(read_csv(spark, uploads, multi_line=multi_line), target)
