@@ -93,13 +93,24 @@ def pie_data(df: DataFrame, names: str, values: str) -> DataFrame:
 def histogram_data(df: DataFrame, x: str, color: str | None = None, bins: int = 20) -> DataFrame:
     """Counts per equal-width bin of x (per colour): bins span the min and max
     of all present x, the maximum falls in the last bin, a constant column in
-    bin 0. Rows missing x or the colour are not counted."""
+    bin 0. Rows missing x or the colour are not counted. A text column is
+    counted per value instead (``bin`` is then the 0-based position of the
+    value in code-point order, ``label`` the value)."""
     require(df, [x] + ([color] if color else []))
+    colour = q(color).cast("string") if color else F.lit(None).cast("string")
+    if type_class(df.schema[x].dataType) != "numeric":
+        pts = df.select(q(x).cast("string").alias("label"), colour.alias("color")).where(F.col("label").isNotNull())
+        if color:
+            pts = pts.where(F.col("color").isNotNull())
+        counts = pts.groupBy("color", "label").agg(F.count(F.lit(1)).alias("n"))
+        position = F.dense_rank().over(Window.orderBy("label")) - 1
+        # One row per (colour, value): a chart's worth of bars, not input-sized.
+        return counts.select("color", position.cast("int").alias("bin"), "label", "n").orderBy("color", "bin")
     xv = num(df, x)
     rng = df.agg(F.min(xv).alias("lo"), F.max(xv).alias("hi")).withColumn(
         "width", (F.col("hi") - F.col("lo")) / bins
     )
-    pts = df.select(xv.alias("v"), (q(color).cast("string") if color else F.lit(None).cast("string")).alias("color"))
+    pts = df.select(xv.alias("v"), colour.alias("color"))
     pts = pts.where(F.col("v").isNotNull() & (F.col("color").isNotNull() if color else F.lit(True)))
     binned = pts.crossJoin(F.broadcast(rng)).withColumn(
         "bin",
@@ -127,7 +138,8 @@ def box_data(df: DataFrame, x: str, y: str | None = None, approx: bool = False,
     the value and there is one group. ``approx`` takes quartiles from a
     bounded-memory sketch; whiskers and counts always follow the quartiles."""
     if y is None:
-        value, group = num(df, x), F.lit(None).cast("string")
+        # One box for the whole column, under an empty group label.
+        value, group = num(df, x), F.lit("")
         require(df, [x])
     else:
         require(df, [x, y])

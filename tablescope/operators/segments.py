@@ -103,10 +103,15 @@ def metric_totals(df: DataFrame, metrics: Sequence[str] | None = None) -> DataFr
 
 
 def dimension_performers(
-    df: DataFrame, metric: str, dimensions: Sequence[str], k: int = 3
+    df: DataFrame, metric: str | None = None, dimensions: Sequence[str] | None = None, k: int = 3, first: int = 2
 ) -> DataFrame:
     """Per dimension and group: total, count and mean of the metric; rank by
-    total (ties by value); top ``k`` and bottom ``k`` flags."""
+    total (ties by value); top ``k`` and bottom ``k`` flags. Defaults: the
+    first metric column and the first ``first`` dimension columns."""
+    metric = metric or (metric_columns(df) or [None])[0]
+    dimensions = list(dimensions) if dimensions is not None else dimension_columns(df)[:first]
+    if metric is None or not dimensions:
+        raise ValueError("dimension performers need a metric column and a dimension column")
     require(df, [metric, *dimensions])
     x = num(df, metric)
     stacked = df.select(
@@ -152,9 +157,14 @@ def _top_share(ranked: DataFrame, n_top) -> DataFrame:
     return stats.crossJoin(top_sum)
 
 
-def concentration(df: DataFrame, dimension: str, metric: str, share: float = 0.2) -> DataFrame:
+def concentration(df: DataFrame, dimension: str | None = None, metric: str | None = None, share: float = 0.2) -> DataFrame:
     """Share of the metric held by the top ``floor(share * groups)`` groups
-    (0 when that is none); above 80 is high, below 50 balanced."""
+    (0 when that is none); above 80 is high, below 50 balanced. Defaults: the
+    first dimension column and the first metric column."""
+    dimension = dimension or (dimension_columns(df) or [None])[0]
+    metric = metric or (metric_columns(df) or [None])[0]
+    if dimension is None or metric is None:
+        raise ValueError("concentration needs a dimension column and a metric column")
     ranked = rank_groups(group_totals(df, dimension, metric))
     one = _top_share(ranked, lambda n: F.floor(n * share))
     pct = F.when(F.col("n_top") == 0, F.lit(0.0)).otherwise(
@@ -245,9 +255,14 @@ def segment_pareto(df: DataFrame, segment: str, metric: str, cutoff: float = 80.
     )
 
 
-def segment_stats(df: DataFrame, segment: str, metric: str) -> DataFrame:
+def segment_stats(df: DataFrame, segment: str | None = None, metric: str | None = None) -> DataFrame:
     """Per segment: count, mean and sample std of the metric (0 when
-    undefined); segment count; best and worst segment by mean."""
+    undefined); segment count; best and worst segment by mean. Defaults: the
+    first string column by the first numeric column."""
+    segment = segment or (string_columns(df) or [None])[0]
+    metric = metric or (numeric_columns(df) or [None])[0]
+    if segment is None or metric is None:
+        raise ValueError("segment statistics need a string column and a numeric column")
     require(df, [segment, metric])
     x = num(df, metric)
     per = (

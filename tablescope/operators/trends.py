@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import TIMESTAMP, field, num, q, require, type_class
+from tablescope.functions.columns import TIMESTAMP, field, num, numeric_columns, q, require, timestamp_columns, type_class
 from tablescope.operators.clean import parse_timestamp
+from tablescope.operators.profile import detect_date_columns
 
 INSUFFICIENT = "insufficient_data"
 OK = "ok"
@@ -130,9 +131,23 @@ def rolling_anomalies(df: DataFrame, date: str, metric: str, min_months: int = 1
     )
 
 
-def trend_slope(df: DataFrame, date: str, metrics: Sequence[str]) -> DataFrame:
+def default_date(df: DataFrame) -> str | None:
+    """The first timestamp column, else the first text column of ISO dates."""
+    stamps = timestamp_columns(df)
+    if stamps:
+        return stamps[0]
+    found = detect_date_columns(df).orderBy("position").first()
+    return found["column_name"] if found else None
+
+
+def trend_slope(df: DataFrame, date: str | None = None, metrics: Sequence[str] | None = None, first: int = 3) -> DataFrame:
     """Least-squares slope of each metric's monthly mean against the month
-    number 0..k-1; increasing when positive, else decreasing. Needs 2 months."""
+    number 0..k-1; increasing when positive, else decreasing. Needs 2 months.
+    Defaults: the first date column and the first ``first`` numeric columns."""
+    date = date or default_date(df)
+    if date is None:
+        raise ValueError("the table has no date column")
+    metrics = list(metrics) if metrics is not None else [c for c in numeric_columns(df)][:first]
     require(df, [date, *metrics])
     period = month_of(df, date)
     stacked = df.select(

@@ -214,3 +214,18 @@ def test_tiny_groups_give_no_test_instead_of_an_error(spark):
     assert row.status == "insufficient_data" and row.p is None
     assert significance.anova(df, "v", "g").first().status == "insufficient_data"
     assert significance.mann_whitney_test(df, "v", "g").first().status == "insufficient_data"
+
+
+def test_chart_data_for_text_and_single_box(spark):
+    df = spark.createDataFrame([("b", 1.0), ("a", 2.0), ("b", 3.0), (None, 4.0)], "s string, x double")
+    assert [(r.bin, r.label, r.n) for r in charts.histogram_data(df, "s").collect()] == [(0, "a", 1), (1, "b", 2)]
+    box = charts.box_data(df, "x").first()
+    assert (box.n, box.median, box.n_outliers) == (4, 2.5, 0)
+
+
+def test_defaults_come_from_the_roles(spark, sf001):
+    ledger = spark.read.parquet(f"{sf001}/ledger_lines.parquet")
+    assert [r.metric for r in trends.trend_slope(ledger).collect()] == ["line_id", "quantity", "unit_price"]
+    performers = segments.dimension_performers(ledger)
+    assert {r.dimension for r in performers.collect()} == {"region_name", "product_line"}
+    assert segments.concentration(ledger).first().dimension == "region_name"
