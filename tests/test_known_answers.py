@@ -229,3 +229,18 @@ def test_defaults_come_from_the_roles(spark, sf001):
     performers = segments.dimension_performers(ledger)
     assert {r.dimension for r in performers.collect()} == {"region_name", "product_line"}
     assert segments.concentration(ledger).first().dimension == "region_name"
+
+
+def test_approximate_profiles_meet_their_bounds(spark, sf001):
+    import numpy as np
+
+    ledger = spark.read.parquet(f"{sf001}/ledger_lines.parquet")
+    exact = {r.column_name: r.n_distinct for r in profile.categorical_profile(ledger).collect()}
+    for r in profile.approx_distinct_profile(ledger).collect():
+        assert abs(r.n_distinct_approx - exact.get(r.column_name, 0)) <= 0.05 * max(exact.get(r.column_name, 0), 1)
+    amounts = np.sort(np.array([r.amount for r in ledger.select("amount").dropna().collect()]))
+    n = len(amounts)
+    row = {r.column_name: r for r in profile.approx_column_quartiles(ledger).collect()}["amount"]
+    for p, v in ((0.25, row.q25), (0.5, row.median), (0.75, row.q75)):
+        lo, hi = np.searchsorted(amounts, v, "left") + 1, np.searchsorted(amounts, v, "right")
+        assert lo - 0.001 * n <= p * n <= hi + 0.001 * n
