@@ -108,7 +108,8 @@ def iso_datetime_ok(c: Column) -> Column:
     def m(i: int) -> Column:
         return F.regexp_extract(c, ISO_DATETIME_PATTERN, i)
 
-    shape = c.rlike(ISO_DATETIME_PATTERN)
+    # No ISO timestamp is longer than 64 bytes; long text fails before any regex runs.
+    shape = (F.octet_length(c) <= 64) & c.rlike(ISO_DATETIME_PATTERN)
     real_date = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
     hour, minute, second = m(4), m(5), m(6)
     time_ok = (
@@ -120,19 +121,26 @@ def iso_datetime_ok(c: Column) -> Column:
 
 
 def detect_date_columns(df: DataFrame) -> DataFrame:
-    """String columns in which every present value is an ISO date or timestamp."""
+    """String columns in which every present value is an ISO date or timestamp
+    (a column without present values qualifies). The text cells are unpivoted
+    so one compiled check covers every column."""
     strings = string_columns(df)
     positions = {f.name: i for i, f in enumerate(df.schema.fields, start=1)}
+    spark = df.sparkSession
     if not strings:
-        return df.sparkSession.createDataFrame([], "column_name string, position int")
-    bad = df.agg(
-        *[F.count_if(q(c).isNotNull() & ~iso_datetime_ok(q(c))).alias(f"b{i}") for i, c in enumerate(strings)]
+        return spark.createDataFrame([], "column_name string, position int")
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), q(c).alias("v")) for i, c in enumerate(strings)])
+    long = df.select(F.explode(cells).alias("e")).select("e.i", "e.v").where(F.col("v").isNotNull())
+    bad = long.where(~iso_datetime_ok(F.col("v"))).groupBy("i").agg(F.count(F.lit(1)).alias("bad"))
+    names = spark.createDataFrame(
+        [(i, c, positions[c]) for i, c in enumerate(strings)], "i int, column_name string, position int"
+    )
+    return (
+        names.join(F.broadcast(bad), "i", "left")
+        .where(F.coalesce(F.col("bad"), F.lit(0)) == 0)
+        .orderBy("i")
+        .select("column_name", "position")
     )
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(positions[c]).alias("position"), F.col(f"b{i}").alias("bad"))
-        for i, c in enumerate(strings)
-    ]
-    return inline_rows(bad, rows).where(F.col("bad") == 0).drop("bad")
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keep_missing: bool = False) -> DataFrame:

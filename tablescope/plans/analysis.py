@@ -241,15 +241,33 @@ def analyze(df: DataFrame, roles: Roles | None = None) -> dict[str, DataFrame]:
     return tables
 
 
+# Cleaned tables saved in this application, by input files: later stages
+# read the saved table instead of cleaning the same input again.
+_SAVED_CLEAN: dict[tuple, str] = {}
+
+
+def cleaned_table(raw: DataFrame, name: str = "cleaned") -> DataFrame:
+    """``clean(raw)`` saved once per Spark application and input files, and
+    read back from where it was saved."""
+    spark = raw.sparkSession
+    key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())), tuple(raw.columns))
+    if key not in _SAVED_CLEAN:
+        path = work_path(spark, name)
+        clean.clean(raw).write.mode("overwrite").parquet(path)
+        _SAVED_CLEAN[key] = path
+    return spark.read.parquet(_SAVED_CLEAN[key])
+
+
 def _ledger_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return save_table(clean.clean(load(spark, folder, "ledger_lines")), "cleaned-ledger")
+    return cleaned_table(load(spark, folder, "ledger_lines"), "cleaned-ledger")
 
 
 def ledger_quality_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Findings of the quality stage on the raw ledger (the cleaned table is saved)."""
     raw = load(spark, folder, "ledger_lines")
     tables = quality_stage(raw)
-    save_table(tables.pop("cleaned"), "cleaned-ledger")
+    tables.pop("cleaned")
+    cleaned_table(raw, "cleaned-ledger")
     return stage_findings(spark, "quality", tables)
 
 
