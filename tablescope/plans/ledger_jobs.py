@@ -470,7 +470,7 @@ def ledger_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return charts.completeness_panel(_ledger(spark, folder), 5)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text that states what the job ``name`` returns, over the tables
     as views under their own names (kept in ``sql/<name>.sql``)."""
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text()

@@ -25,5 +25,5 @@ def test_job_matches_sql(spark, request, name, scale):
         pytest.skip("the SQL does not state this case")
     folder = request.getfixturevalue(scale)
     job = getattr(ledger_jobs, name)
-    ok, why = compare_with_sql(job(spark, folder), ledger_jobs.reference_sql(name), folder)
+    ok, why = compare_with_sql(job(spark, folder), ledger_jobs.expected_sql(name), folder)
     assert ok, why
