@@ -427,10 +427,11 @@ def imputation_advice(df: DataFrame, drop_above_pct: float = 50.0) -> DataFrame:
     return counts.orderBy("position").select("column_name", "missing_count", pct.alias("missing_pct"), advice.alias("advice"))
 
 
-def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
     """Per string column: HyperLogLog++ distinct count (relative standard
-    deviation ``rsd``; 0.01 keeps a 5% error bound five deviations away, in a
-    few kilobytes of sketch per column) and the exact number of present values."""
+    deviation ``rsd``, so a 5% error bound is two and a half deviations away;
+    a smaller ``rsd`` tightens it at the cost of a larger sketch per column)
+    and the exact number of present values."""
     cols = list(columns) if columns is not None else string_columns(df)
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, n_distinct_approx bigint, n_values bigint")
