@@ -44,12 +44,17 @@ def metric_columns(df: DataFrame) -> list[str]:
 
 def dimension_columns(df: DataFrame, max_distinct: int = 50) -> list[str]:
     """String columns with fewer than ``max_distinct`` distinct values, in
-    schema order (one aggregate of exact distinct counts)."""
+    schema order. A HyperLogLog pass screens out the many-valued columns, so
+    exact distinct counts run only on the few candidates."""
     cols = string_columns(df)
     if not cols:
         return []
-    row = df.agg(*[F.count_distinct(q(c)).alias(f"d{i}") for i, c in enumerate(cols)]).first()
-    return [c for i, c in enumerate(cols) if row[f"d{i}"] < max_distinct]
+    rough = df.agg(*[F.approx_count_distinct(q(c), 0.05).alias(f"a{i}") for i, c in enumerate(cols)]).first()
+    candidates = [c for i, c in enumerate(cols) if rough[f"a{i}"] < 2 * max_distinct]
+    if not candidates:
+        return []
+    row = df.agg(*[F.count_distinct(q(c)).alias(f"d{i}") for i, c in enumerate(candidates)]).first()
+    return [c for i, c in enumerate(candidates) if row[f"d{i}"] < max_distinct]
 
 
 def group_totals(df: DataFrame, dimension: str, metric: str) -> DataFrame:

@@ -224,7 +224,8 @@ def analyze(df: DataFrame, roles: Roles | None = None) -> dict[str, DataFrame]:
     saved ``cleaned`` table, the ``features`` table and ``findings``."""
     spark = df.sparkSession
     quality = quality_stage(df)
-    cleaned = save_table(quality.pop("cleaned"), "cleaned")
+    quality.pop("cleaned")
+    cleaned = cleaned_table(df)
     roles = roles or choose_roles(cleaned)
     stages = {
         "quality": quality,
@@ -247,13 +248,17 @@ _SAVED_CLEAN: dict[tuple, str] = {}
 
 
 def cleaned_table(raw: DataFrame, name: str = "cleaned") -> DataFrame:
-    """``clean(raw)`` saved once per Spark application and input files, and
-    read back from where it was saved."""
+    """``clean(raw)`` saved in the work folder and read back. Within one Spark
+    application the same plan over the same input files is cleaned once;
+    inputs that are not read from files are cleaned every time."""
     spark = raw.sparkSession
-    key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())), tuple(raw.columns))
-    if key not in _SAVED_CLEAN:
+    files = tuple(sorted(raw.inputFiles()))
+    key = (spark.sparkContext.applicationId, raw.semanticHash(), files) if files else None
+    if key is None or key not in _SAVED_CLEAN:
         path = work_path(spark, name)
         clean.clean(raw).write.mode("overwrite").parquet(path)
+        if key is None:
+            return spark.read.parquet(path)
         _SAVED_CLEAN[key] = path
     return spark.read.parquet(_SAVED_CLEAN[key])
 

@@ -244,3 +244,12 @@ def test_approximate_profiles_meet_their_bounds(spark, sf001):
     for p, v in ((0.25, row.q25), (0.5, row.median), (0.75, row.q75)):
         lo, hi = np.searchsorted(amounts, v, "left") + 1, np.searchsorted(amounts, v, "right")
         assert lo - 0.001 * n <= p * n <= hi + 0.001 * n
+
+
+def test_saved_clean_tables_are_not_shared_between_plans(spark, sf001):
+    from tablescope.plans.analysis import cleaned_table
+
+    ledger = spark.read.parquet(f"{sf001}/ledger_lines.parquet")
+    north = ledger.where("region_name = 'North'")
+    assert cleaned_table(north).count() < cleaned_table(ledger).count()
+    assert cleaned_table(north).count() == cleaned_table(north).count()
