@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablescope.workspace import cut_lineage
 
+MAX_BUCKETS = 512
 BUCKET = "_range_bucket"
 KEY = "_range_key"
 
@@ -80,7 +81,9 @@ def running_totals(
     """
     spark = df.sparkSession
     if n_buckets is None:
-        n_buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+        # One range per shuffle partition, at most MAX_BUCKETS so the range
+        # lookup stays a compact comparison tree.
+        n_buckets = min(MAX_BUCKETS, max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
     base = df.withColumn(KEY, key.cast("double"))
     for name, expr in sums.items():
         base = base.withColumn("_w_" + name, expr)
