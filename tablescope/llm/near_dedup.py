@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablescope.llm.graph import components
 from tablescope.llm.storage import saved
-from tablescope.llm.words import WordCodes, mix, shingle_set
+from tablescope.llm.words import lower, mix, shingle_set, word_codes
 
 #: With 32 bands of 5 values, a pair of similarity 0.8 shares a band in all but 3 cases in a million.
 BANDS, ROWS = 32, 5
@@ -74,9 +74,8 @@ def _bands(sets: list[np.ndarray]) -> np.ndarray:
 
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCodes()
         for batch in batches:
-            for part in _chunks(batch, lambda text: shingle_set(words.of(text), width)):
+            for part in _chunks(batch, lambda text: shingle_set(word_codes(lower(text)), width)):
                 ids, sets = part
                 keys = _bands(sets)
                 yield pa.RecordBatch.from_arrays(
@@ -250,9 +249,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     clusters = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCodes()
         for batch in batches:
-            found = pa.array([shingle_set(words.of(x.as_py()), width).tobytes() for x in batch.column(2)], pa.binary())
+            found = pa.array([shingle_set(word_codes(lower(x.as_py())), width).tobytes() for x in batch.column(2)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["id", "cluster", "shingles"])
 
     members = texts.join(clusters, "id").select("id", "cluster", "text").mapInArrow(sets, "id long, cluster long, shingles binary")
