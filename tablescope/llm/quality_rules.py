@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tablescope.llm.words import byte_grams, windows, word_codes
 
 #: Bytes per run, and buckets that runs are hashed into.
-GRAM, BUCKETS = 4, 1 << 16
+GRAM, BUCKETS = 3, 1 << 16
 #: Trusted documents that the target model is estimated from, at most.
 TRUSTED = 20_000
 #: A document is kept if its log-likelihood ratio per run is at least this.
-LEAST_RATIO = -0.1
+LEAST_RATIO = -0.5
 #: Characters that count as symbols.
 SYMBOLS = b"#*$%&|<>"
 
@@ -43,7 +43,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> np.ndarray:
-    """Log of trusted over corpus probability for every bucket, smoothed by one count.
+    """Log of trusted over corpus probability for every bucket.
+
+    One observation is added to what the target model counted and to what it would
+    have counted in ordinary text, so rare runs hardly tell and frequent ones do.
 
     The corpus model counts all of ``docs``. The target model counts the documents
     whose ids are in the first column of ``trusted``, up to ``TRUSTED`` of them (those with the
@@ -59,8 +62,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", t
     counts[:, found.bucket.to_numpy(np.int64)] = found[["corpus", "trusted"]].to_numpy(float).T
     if not counts[1].any():
         return np.zeros(BUCKETS, np.float32)
-    shares = np.log((counts + 1) / (counts.sum(axis=1, keepdims=True) + BUCKETS))
-    return (shares[1] - shares[0]).astype(np.float32)
+    ordinary = counts[0] * counts[1].sum() / counts[0].sum()
+    return np.log((counts[1] + 1) / (ordinary + 1)).astype(np.float32)
 
 
 def measures(text: str | None) -> dict[str, int]:
