@@ -1,158 +1,40 @@
-"""Exact quantiles with bounded memory per task.
+"""Exact quantiles of groups of any size.
 
-``percentile`` merges a count per distinct value of a group in one task, which
-does not hold for a group of billions of distinct values. Here each quantile
-is found by narrowing a bracket instead:
-
-1. count the values of every group, giving the 0-based ranks that the linear
-   interpolation at ``p * (n - 1)`` needs; when no group has more than
-   ``limit`` values, one ``percentile`` aggregation answers directly, since
-   its count per distinct value is then bounded too;
-2. while a bracket holds more than ``limit`` values, take a quantile sketch of
-   only the values inside it (``percentile_approx`` on a fixed grid) and
-   shrink the bracket around the target ranks, about 400-fold per round;
-3. rank the at most ``limit`` values left in each bracket with a window and
-   pick the order statistics.
-
-Every step is a Spark aggregation or join over the values; the driver reads
-one number per round (the largest bracket). The answer equals linear
-interpolation between order statistics, the same as ``percentile``.
+Values are first counted per group and distinct value, so a value that fills half
+of a column is one row. Running counts down the sorted values then tell which
+values hold the wanted ranks. No task gathers a whole group, and the steps are the
+same for any number of rows and any share of ties.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.workspace import cut_lineage
-
-GRID = 1000
-ACCURACY = 10000
-LIMIT = 200_000
-
-_INF = float("inf")
+from tablescope.functions.ranking import running_totals
 
 
-def exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    value: str = "x",
-    limit: int = LIMIT,
-    max_rounds: int = 8,
-) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "x") -> DataFrame:
     """Quantiles of ``value`` (non-null doubles) per group of ``keys``.
 
-    Returns one row per group: the keys, ``n`` and ``q0, q1, ...`` for the
-    given probabilities, by linear interpolation between order statistics.
+    Returns one row per group: the keys, ``n`` and ``q0, q1, ...`` for the given
+    probabilities, by linear interpolation between order statistics, the same as
+    Spark's ``percentile``. Without values there is no row.
     """
     keys = list(keys)
-    spark = values.sparkSession
-    whole = not keys
-    if whole:
-        values = values.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    vals = values.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_x"))
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    widest = counts.agg(F.max("n")).first()[0]
-    if widest is None or widest <= limit:
-        # Every group is small enough for one task to hold a count per
-        # distinct value: ``percentile`` answers in one aggregation.
-        small = vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("_x", [float(p) for p in probs]).alias("_qs")
-        )
-        wide = small.select(*keys, "n", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
-        return wide.drop("_all") if whole else wide
-    probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_pi int, _p double")
-    targets = (
-        counts.crossJoin(F.broadcast(probs_df))
-        .withColumn("_pos", F.col("_p") * (F.col("n") - 1))
-        .withColumn("_klo", F.floor("_pos").cast("long"))
-        .withColumn("_khi", F.ceil("_pos").cast("long"))
-    )
-    bracket = targets.select(
-        *keys, "_pi", "n", "_pos", "_klo", "_khi",
-        F.lit(-_INF).alias("_lo"), F.lit(_INF).alias("_hi"), F.lit(0).cast("long").alias("_below"),
-        F.col("n").alias("_inside"),
-    )
-    grid = [i / GRID for i in range(GRID + 1)]
-    rounds = 0
-    for _ in range(max_rounds):
-        widest = bracket.agg(F.max("_inside")).first()[0]
-        if widest is None or widest <= limit:
-            break
-        rounds += 1
-        inside = vals.join(bracket.select(*keys, "_pi", "_lo", "_hi"), keys).where(
-            (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-        )
-        sketch = inside.groupBy(*keys, "_pi").agg(F.percentile_approx("_x", grid, ACCURACY).alias("_g"))
-        # Relative ranks of the targets inside the bracket, widened by the
-        # grid step and twice the sketch's rank error.
-        slack = 1.0 / GRID + 2.0 / ACCURACY
-        rel_lo = (F.col("_klo") - F.col("_below")) / F.greatest(F.col("_inside") - 1, F.lit(1))
-        rel_hi = (F.col("_khi") - F.col("_below")) / F.greatest(F.col("_inside") - 1, F.lit(1))
-        idx_lo = F.greatest(F.floor((rel_lo - slack) * GRID), F.lit(0)).cast("int")
-        idx_hi = F.least(F.ceil((rel_hi + slack) * GRID), F.lit(GRID)).cast("int")
-        proposed = bracket.join(sketch, keys + ["_pi"], "left").select(
-            *keys, "_pi", "n", "_pos", "_klo", "_khi", "_below", "_inside", "_lo", "_hi",
-            F.when(idx_lo > 0, F.element_at("_g", idx_lo + 1)).otherwise(F.col("_lo")).alias("_nlo"),
-            F.when(idx_hi < GRID, F.element_at("_g", idx_hi + 1)).otherwise(F.col("_hi")).alias("_nhi"),
-        )
-        # Exact counts confirm the new bracket still holds both target ranks;
-        # where it does not, the old bracket is kept.
-        check = (
-            vals.join(proposed.select(*keys, "_pi", "_lo", "_hi", "_nlo", "_nhi"), keys)
-            .where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-            .groupBy(*keys, "_pi")
-            .agg(
-                F.count_if(F.col("_x") < F.col("_nlo")).alias("_nbelow"),
-                F.count_if((F.col("_x") >= F.col("_nlo")) & (F.col("_x") <= F.col("_nhi"))).alias("_ninside"),
-            )
-        )
-        merged = proposed.join(check, keys + ["_pi"], "left")
-        below = F.col("_below") + F.coalesce(F.col("_nbelow"), F.lit(0))
-        holds = (below <= F.col("_klo")) & (below + F.coalesce(F.col("_ninside"), F.lit(0)) > F.col("_khi"))
-        bracket = cut_lineage(
-            merged.select(
-                *keys, "_pi", "n", "_pos", "_klo", "_khi",
-                F.when(holds, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
-                F.when(holds, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
-                F.when(holds, below).otherwise(F.col("_below")).alias("_below"),
-                F.when(holds, F.col("_ninside")).otherwise(F.col("_inside")).alias("_inside"),
-            )
-        )
-    if rounds == 0:
-        # Every group has at most ``limit`` values: rank each group once.
-        ranked = vals.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("_x")) - 1)
-        wanted = targets.select(
-            *keys, "_pi", F.explode(F.array(F.col("_klo"), F.col("_khi"))).alias("_r")
-        ).distinct()
-        hits = ranked.join(wanted, keys + ["_r"])
-        ends = hits.join(targets.select(*keys, "_pi", "_klo", "_khi"), keys + ["_pi"]).groupBy(*keys, "_pi").agg(
-            F.max(F.when(F.col("_r") == F.col("_klo"), F.col("_x"))).alias("_vlo"),
-            F.max(F.when(F.col("_r") == F.col("_khi"), F.col("_x"))).alias("_vhi"),
-        )
-    else:
-        picked = vals.join(bracket.select(*keys, "_pi", "_lo", "_hi", "_below", "_klo", "_khi"), keys).where(
-            (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-        )
-        # At most ``limit`` values per (group, quantile) reach this window.
-        order = Window.partitionBy(*keys, "_pi").orderBy("_x")
-        ranked = picked.withColumn("_r", F.row_number().over(order) - 1 + F.col("_below"))
-        ends = (
-            ranked.where((F.col("_r") == F.col("_klo")) | (F.col("_r") == F.col("_khi")))
-            .groupBy(*keys, "_pi")
-            .agg(
-                F.max(F.when(F.col("_r") == F.col("_klo"), F.col("_x"))).alias("_vlo"),
-                F.max(F.when(F.col("_r") == F.col("_khi"), F.col("_x"))).alias("_vhi"),
-            )
-        )
-    answer = targets.join(ends, keys + ["_pi"], "left").select(
-        *keys, "n", "_pi", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_klo"))).alias("_q")
-    )
-    wide = answer.groupBy(*keys, "n").agg(
-        *[F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))]
-    )
-    return wide.drop("_all") if whole else wide
+    distinct = values.groupBy(*keys, F.col(value).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_count"))
+    ranked = running_totals(distinct, [F.asc("_x")], {"_upto": F.col("_count")}, keys)
+    sizes = ranked.groupBy(*keys).agg(F.max("_upto").alias("n"))
+    ranked = ranked.join(sizes, keys) if keys else ranked.crossJoin(F.broadcast(sizes))
+
+    def at(rank):
+        """The value that holds a rank, counted from 0."""
+        return F.max(F.when((F.col("_upto") > rank) & (F.col("_upto") - F.col("_count") <= rank), F.col("_x")))
+
+    wanted = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ends = [c for i, w in enumerate(wanted) for c in (at(F.floor(w)).alias(f"_low{i}"), at(F.ceil(w)).alias(f"_high{i}"))]
+    found = ranked.groupBy(*keys, "n").agg(*ends)
+    quantiles = [(F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (w - F.floor(w))).alias(f"q{i}") for i, w in enumerate(wanted)]
+    return found.select(*keys, "n", *quantiles)

@@ -1,11 +1,10 @@
 """Global ranks and running sums without a single-partition window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to one task.
-Here the rows are first cut into value ranges by approximate quantiles of a
-numeric key that follows the order; each range runs its own window, and the
-totals of the ranges before it (a table of at most ``n_buckets`` rows) are added
-back through a broadcast join. The result is exact; only the balance of the
-ranges is approximate.
+Here Spark's range partitioning on the order itself cuts the rows into one range
+per shuffle partition; each range runs its own window, and the totals of the
+ranges before it, one row per range and group, are added back. The result is
+exact; only the balance of the ranges is approximate.
 
 Use it on tables that are already reduced: one row per group or per distinct
 value. A value that dominates the raw rows is then a single row and cannot
@@ -21,94 +20,29 @@ from pyspark.sql import functions as F
 
 from tablescope.workspace import cut_lineage
 
-MAX_BUCKETS = 512
-BUCKET = "_range_bucket"
-KEY = "_range_key"
+RANGE = "_range"
 
 
-def bucket_index(key: Column, bounds: Sequence[float]) -> Column:
-    """Number of ``bounds`` (sorted ascending) at or below ``key``.
-
-    Built as a balanced tree of comparisons, so each row does about log2(n)
-    of them inside generated code.
-    """
-
-    def node(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(bounds[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
-
-    return node(0, len(bounds))
-
-
-def string_order_key(c: Column) -> Column:
-    """A long that never decreases as strings increase in code-point order.
-
-    It is the first seven UTF-8 bytes read as a big-endian number; strings that
-    share those bytes share the key and are ordered inside their range.
-    """
-    hexed = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(hexed, 16, 10).cast("long")
-
-
-def range_bounds(df: DataFrame, key: Column, n_buckets: int, accuracy: int = 10000) -> list[float]:
-    """Distinct approximate quantiles of ``key`` that split ``df`` into ranges."""
-    if n_buckets <= 1:
-        return []
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.select(F.percentile_approx(key.cast("double"), probs, accuracy).alias("b")).first()
-    values = row["b"] if row is not None else None
-    if not values:
-        return []
-    return sorted({float(v) for v in values if v is not None})
-
-
-def running_totals(
-    df: DataFrame,
-    order: Sequence[Column],
-    key: Column,
-    sums: Mapping[str, Column],
-    partition_by: Sequence[str] = (),
-    n_buckets: int | None = None,
-) -> DataFrame:
+def running_totals(df: DataFrame, order: Sequence[Column], sums: Mapping[str, Column], partition_by: Sequence[str] = ()) -> DataFrame:
     """Add, for each name in ``sums``, the running sum of its expression down
     ``order`` (this row included), restarting in each ``partition_by`` group.
 
-    ``key`` is numeric and must not decrease along ``order`` (negate it for a
-    descending order). ``order`` should be a strict order of the rows, or ties
-    are summed in an arbitrary order.
+    ``order`` should be a strict order of the rows, or ties are summed in an
+    arbitrary order.
     """
-    spark = df.sparkSession
-    if n_buckets is None:
-        # One range per shuffle partition, at most MAX_BUCKETS so the range
-        # lookup stays a compact comparison tree.
-        n_buckets = min(MAX_BUCKETS, max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
-    base = df.withColumn(KEY, key.cast("double"))
-    for name, expr in sums.items():
-        base = base.withColumn("_w_" + name, expr)
-    base = cut_lineage(base)
-    bounds = range_bounds(base, F.col(KEY), n_buckets)
-    tagged = base.withColumn(BUCKET, bucket_index(F.col(KEY), bounds) if bounds else F.lit(0))
-
-    parts = [F.col(p) for p in partition_by]
-    local = Window.partitionBy(*parts, F.col(BUCKET)).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    for name in sums:
-        tagged = tagged.withColumn("_l_" + name, F.sum("_w_" + name).over(local))
-
-    before = Window.partitionBy(*parts).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = tagged.groupBy(*parts, F.col(BUCKET)).agg(
-        *[F.sum("_w_" + name).alias("_t_" + name) for name in sums]
-    )
-    offsets = per_bucket.select(
-        *parts,
-        F.col(BUCKET),
-        *[F.coalesce(F.sum("_t_" + name).over(before), F.lit(0)).alias("_o_" + name) for name in sums],
-    )
-    joined = tagged.join(F.broadcast(offsets), on=[*partition_by, BUCKET], how="inner")
-    for name in sums:
-        joined = joined.withColumn(name, F.col("_l_" + name) + F.col("_o_" + name))
-    drop = [KEY, BUCKET] + [p + name for name in sums for p in ("_w_", "_l_", "_o_")]
-    return joined.drop(*drop)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = [F.col(p) for p in partition_by]
+    weighed = df.withColumns({"_w_" + name: expr for name, expr in sums.items()})
+    # Saved, so that every later use sees the same rows in the same range.
+    ranged = cut_lineage(weighed.repartitionByRange(ranges, *groups, *order).withColumn(RANGE, F.spark_partition_id()))
+
+    within = Window.partitionBy(*groups, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumns({"_l_" + name: F.sum("_w_" + name).over(within) for name in sums})
+
+    before = Window.partitionBy(*groups).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*groups, RANGE).agg(*[F.sum("_w_" + name).alias("_t_" + name) for name in sums])
+    offsets = totals.select(*groups, RANGE, *[F.coalesce(F.sum("_t_" + name).over(before), F.lit(0)).alias("_o_" + name) for name in sums])
+    # Without groups there is one row per range; with them Spark chooses by size.
+    joined = local.join(offsets if groups else F.broadcast(offsets), on=[*partition_by, RANGE])
+    joined = joined.withColumns({name: F.col("_l_" + name) + F.col("_o_" + name) for name in sums})
+    return joined.drop(RANGE, *[p + name for name in sums for p in ("_w_", "_l_", "_o_")])

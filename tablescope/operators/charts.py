@@ -56,8 +56,7 @@ def line_data(df: DataFrame, x: str, y: str, color: str | None = None, time_unit
         seq = F.row_number().over(Window.partitionBy("series").orderBy("x"))
         out = sums.withColumn("seq", seq.cast("int"))
     else:
-        key = F.col("x").cast("double") if type_class(sums.schema["x"].dataType) == "numeric" else F.unix_micros(F.col("x").cast("timestamp"))
-        out = running_totals(sums.where(F.col("series").isNotNull()) if color else sums.fillna({"series": ""}), [F.asc("x")], key, {"seq": F.lit(1)}, partition_by=["series"])
+        out = running_totals(sums.where(F.col("series").isNotNull()) if color else sums.fillna({"series": ""}), [F.asc("x")], {"seq": F.lit(1)}, partition_by=["series"])
         out = out.withColumn("seq", F.col("seq").cast("int"))
     return out.select("series", "x", "y", "seq").orderBy("series", "x")
 

@@ -105,9 +105,12 @@ def parse_timestamp(c: Column, formats: Sequence[str] = DEFAULT_TIMESTAMP_FORMAT
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats])
 
 
-def coerce_timestamp(df: DataFrame, column: str, formats: Sequence[str] = DEFAULT_TIMESTAMP_FORMATS) -> DataFrame:
-    """Type a date column as timestamp_ntz and drop rows where it is missing or
-    does not parse. Numeric columns are refused: a number is not a date."""
+def coerce_timestamp(
+    df: DataFrame, column: str, formats: Sequence[str] = DEFAULT_TIMESTAMP_FORMATS, keep_missing: bool = False
+) -> DataFrame:
+    """Type a date column as timestamp_ntz. Rows where it is missing or does not
+    parse are dropped, or kept with a null if ``keep_missing``. Numeric columns are
+    refused: a number is not a date."""
     f = field(df, column)
     if type_class(f.dataType) == NUMERIC:
         raise ValueError(f"column {column!r} is numeric and cannot be read as a timestamp")
@@ -115,7 +118,8 @@ def coerce_timestamp(df: DataFrame, column: str, formats: Sequence[str] = DEFAUL
         parsed = q(column).cast("timestamp_ntz")
     else:
         parsed = parse_timestamp(q(column).cast("string"), formats)
-    return df.withColumn(column, parsed).where(q(column).isNotNull())
+    typed = df.withColumn(column, parsed)
+    return typed if keep_missing else typed.where(q(column).isNotNull())
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -36,7 +36,7 @@ TIME_WORDS = ("date", "time", "month", "year")
 DIMENSION_MAX_DISTINCT = 50
 
 # ISO date, optionally followed by a space or T and hh:mm[:ss[.fraction]].
-ISO_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?)?$"
+ISO_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?)?\z"
 
 
 def _has_word(name: str, words: Sequence[str]) -> bool:
@@ -108,8 +108,7 @@ def iso_datetime_ok(c: Column) -> Column:
     def m(i: int) -> Column:
         return F.regexp_extract(c, ISO_DATETIME_PATTERN, i)
 
-    # No ISO timestamp is longer than 64 bytes; long text fails before any regex runs.
-    shape = (F.octet_length(c) <= 64) & c.rlike(ISO_DATETIME_PATTERN)
+    shape = c.rlike(ISO_DATETIME_PATTERN)
     real_date = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
     hour, minute, second = m(4), m(5), m(6)
     time_ok = (

@@ -82,7 +82,6 @@ def rank_groups(totals: DataFrame, partition_by: Sequence[str] = (), extra: dict
     ranked = running_totals(
         totals,
         order=[F.desc("total"), F.asc("group_value")],
-        key=-F.col("total"),
         sums=sums,
         partition_by=partition_by,
     )
@@ -323,7 +322,8 @@ def executive_summary(df: DataFrame, metric: str | None = None, dimension: str |
     shares = _top_share(ranked, lambda n: F.greatest(F.lit(1), F.floor(n / 5)))
     best = ranked.where(F.col("rank") == 1).select(F.struct(F.col("group_value").alias("g")).alias("best"))
     pct = F.try_divide(F.col("missing") * 100.0, F.col("n_rows") * F.lit(n_cols))
-    return size.crossJoin(shares).crossJoin(best).select(
+    # A table whose dimension is always missing has no top group but still a summary.
+    return size.join(shares, F.lit(True), "left").join(best, F.lit(True), "left").select(
         F.col("n_rows").cast("long").alias("n_rows"),
         F.lit(n_cols).alias("n_columns"),
         "total",

@@ -94,7 +94,7 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 def quality_stage(df: DataFrame) -> dict[str, DataFrame]:
     """Summary, roles, date columns, missing profile and advice, and outlier
-    counts of the raw table, then the cleaned table."""
+    counts of the raw table."""
     return {
         "source_summary": profile.source_summary(df),
         "column_roles": profile.column_roles(df),
@@ -103,7 +103,6 @@ def quality_stage(df: DataFrame) -> dict[str, DataFrame]:
         "imputation_advice": profile.imputation_advice(df),
         "outliers_zscore": outliers.outlier_counts_zscore(df),
         "outliers_iqr": outliers.outlier_counts_iqr(df),
-        "cleaned": clean.clean(df),
     }
 
 
@@ -117,9 +116,11 @@ def profile_stage(df: DataFrame) -> dict[str, DataFrame]:
 
 
 def feature_stage(df: DataFrame, roles: Roles) -> dict[str, DataFrame]:
+    """Every row with calendar parts of the date (null without one), the log of the
+    metric and the frequency of the main dimension, as far as there are such columns."""
     out = df
     if roles.date and type_class(df.schema[roles.date].dataType) is not None:
-        out = features.temporal_features(out, roles.date)
+        out = features.temporal_features(out, roles.date, keep_missing=True)
     if roles.metric:
         out = features.log_transform(out, roles.metric)
     if roles.dimension:
@@ -139,6 +140,7 @@ def insight_stage(df: DataFrame, roles: Roles) -> dict[str, DataFrame]:
     if roles.metric and roles.dimension:
         out["concentration"] = segments.concentration(df, roles.dimension, roles.metric)
         out["segment_performance"] = segments.segment_performance(df, roles.dimension, roles.metric)
+        out["segment_extremes"] = segments.segment_extremes(df, roles.dimension, roles.metric)
         out["segment_pareto"] = segments.segment_pareto(df, roles.dimension, roles.metric)
         out["anomalies_iqr"] = outliers.flag_anomalies_iqr(df, roles.metric).groupBy("is_anomaly").count()
     if roles.metric and roles.date:
@@ -191,7 +193,9 @@ _SUBJECTS = {
     "metric_totals": "column_name",
     "dimension_performers": "group_value",
     "segment_performance": "segment",
+    "segment_extremes": "segment",
     "segment_pareto": "segment",
+    "feature_profile": "column_name",
     "monthly_series": "period",
     "seasonality": "month_name",
     "rolling_anomalies": "period",
@@ -206,7 +210,7 @@ def stage_findings(spark: SparkSession, stage: str, tables: dict[str, DataFrame]
     parts = [
         findings(t, stage, name, _SUBJECTS.get(name))
         for name, t in tables.items()
-        if name not in ("cleaned", "features")
+        if name != "features"
     ]
     return _union(parts) if parts else _skipped(spark, stage, "all", "no applicable columns")
 
@@ -220,47 +224,36 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def analyze(df: DataFrame, roles: Roles | None = None) -> dict[str, DataFrame]:
-    """Run every stage. Returns the named result tables of all stages, the
-    saved ``cleaned`` table, the ``features`` table and ``findings``."""
+    """Run every stage. Returns the named result tables of all stages, the saved
+    ``cleaned`` and ``features`` tables and ``findings``, in the order of the stages.
+
+    The input is saved once as well, so a source that is slow to parse is read once.
+    """
     spark = df.sparkSession
+    df = save_table(df, "analysed")
     quality = quality_stage(df)
-    quality.pop("cleaned")
     cleaned = cleaned_table(df)
     roles = roles or choose_roles(cleaned)
+    featured = save_table(feature_stage(cleaned, roles)["features"], "features")
+    added = [c for c in numeric_columns(featured) if c not in cleaned.columns]
     stages = {
         "quality": quality,
         "profile": profile_stage(cleaned),
+        "features": {"feature_profile": profile.numeric_profile(featured.select(*map(q, added)))} if added else {},
         "insight": insight_stage(cleaned, roles),
         "testing": testing_stage(cleaned, roles),
         "dashboard": dashboard_stage(cleaned, roles),
     }
-    tables: dict[str, DataFrame] = {"cleaned": cleaned}
-    tables.update(feature_stage(cleaned, roles))
+    tables: dict[str, DataFrame] = {"cleaned": cleaned, "features": featured}
     for stage in stages.values():
         tables.update(stage)
     tables["findings"] = _union([stage_findings(spark, name, t) for name, t in stages.items()])
     return tables
 
 
-# Cleaned tables saved in this application, by input files: later stages
-# read the saved table instead of cleaning the same input again.
-_SAVED_CLEAN: dict[tuple, str] = {}
-
-
 def cleaned_table(raw: DataFrame, name: str = "cleaned") -> DataFrame:
-    """``clean(raw)`` saved in the work folder and read back. Within one Spark
-    application the same plan over the same input files is cleaned once;
-    inputs that are not read from files are cleaned every time."""
-    spark = raw.sparkSession
-    files = tuple(sorted(raw.inputFiles()))
-    key = (spark.sparkContext.applicationId, raw.semanticHash(), files) if files else None
-    if key is None or key not in _SAVED_CLEAN:
-        path = work_path(spark, name)
-        clean.clean(raw).write.mode("overwrite").parquet(path)
-        if key is None:
-            return spark.read.parquet(path)
-        _SAVED_CLEAN[key] = path
-    return spark.read.parquet(_SAVED_CLEAN[key])
+    """``clean(raw)`` saved in the work folder and read back."""
+    return save_table(clean.clean(raw), name)
 
 
 def _ledger_cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,12 +261,10 @@ def _ledger_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_quality_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Findings of the quality stage on the raw ledger (the cleaned table is saved)."""
+    """Findings of the quality stage on the raw ledger; the cleaned ledger is saved."""
     raw = load(spark, folder, "ledger_lines")
-    tables = quality_stage(raw)
-    tables.pop("cleaned")
     cleaned_table(raw, "cleaned-ledger")
-    return stage_findings(spark, "quality", tables)
+    return stage_findings(spark, "quality", quality_stage(raw))
 
 
 def ledger_profile_stage(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.columns import missing, num, q
 from tablescope.operators.questions import question_route
+from tablescope.workspace import cut_lineage
 
 VERSION = "v"
 
@@ -51,8 +52,10 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     """Version numbers present in a result table, from its file listing."""
     try:
         files = spark.read.parquet(table).inputFiles()
-    except AnalysisException:
-        return []
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+            return []
+        raise
     found = {re.search(rf"/{VERSION}=(\d+)/", f) for f in files}
     return sorted({int(m.group(1)) for m in found if m})
 
@@ -61,7 +64,7 @@ def _upsert(table: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = [v for v in _versions(spark, table) if v < batch_id]
-        changed = batch.select(*batch.columns)
+        changed = cut_lineage(batch)  # used twice, but the stateful part runs once
         if earlier:
             prev = spark.read.parquet(f"{table}/{VERSION}={earlier[-1]}")
             kept = prev.join(changed.select(*keys), on=list(keys), how="left_anti")

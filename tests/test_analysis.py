@@ -35,7 +35,7 @@ def test_dimension_screen_keeps_columns_just_under_the_cut(spark):
 def test_analyze_runs_every_stage(spark):
     tables = analyze(sales_table(spark))
     stages = {r.stage for r in tables["findings"].select("stage").distinct().collect()}
-    assert stages == {"quality", "profile", "insight", "testing", "dashboard"}
+    assert stages == {"quality", "profile", "features", "insight", "testing", "dashboard"}
     assert tables["cleaned"].count() == 1500
     summary = tables["source_summary"].first()
     assert (summary.n_rows, summary.duplicate_rows) == (1520, 20)

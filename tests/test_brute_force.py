@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tablescope.functions.ranking import running_totals, string_order_key
+from tablescope.functions.ranking import running_totals
 from tablescope.operators import iforest, significance
 
 
@@ -18,7 +18,7 @@ def test_running_totals_match_a_sorted_cumulative_sum(spark):
     rows = [(rng.choice("abc"), rng.randint(-50, 50), i, rng.random()) for i in range(3000)]
     df = spark.createDataFrame(rows, "part string, key long, tie long, w double").repartition(5)
     got = running_totals(
-        df, [F.asc("key"), F.asc("tie")], F.col("key"), {"cum": F.col("w"), "pos": F.lit(1)}, partition_by=["part"], n_buckets=16
+        df, [F.asc("key"), F.asc("tie")], {"cum": F.col("w"), "pos": F.lit(1)}, partition_by=["part"]
     ).toPandas()
     want = pd.DataFrame(rows, columns=["part", "key", "tie", "w"]).sort_values(["part", "key", "tie"])
     want["cum"] = want.groupby("part")["w"].cumsum()
@@ -29,11 +29,10 @@ def test_running_totals_match_a_sorted_cumulative_sum(spark):
     assert (merged["pos"] == merged["pos_got"]).all()
 
 
-def test_string_order_key_never_decreases(spark):
-    words = ["", "a", "a b", "ab", "abcdefgh", "abcdefgi", "b", "Z", "é", "日本", "ÿ", " x"]
-    rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", string_order_key(F.col("w")).alias("k")).collect()
-    keyed = sorted((r.w, r.k) for r in rows)
-    assert all(a[1] <= b[1] for a, b in zip(keyed, keyed[1:]))
+def test_running_totals_order_texts_by_code_point(spark):
+    words = ["", "a", "a b", "ab", "abcdefgh", "abcdefgi", "b", "Z", "é", "日本", "ÿ", " x"]
+    ranked = running_totals(spark.createDataFrame([(w,) for w in words], "w string"), [F.asc("w")], {"n": F.lit(1)})
+    assert [r.w for r in sorted(ranked.collect(), key=lambda r: r.n)] == sorted(words)
 
 
 def _mid_ranks(values):
@@ -105,7 +104,7 @@ def test_few_values_are_never_flagged(spark):
     assert iforest.outlier_counts_iforest(df, ["x"]).first().n_outliers is None
 
 
-def test_exact_quantiles_with_and_without_refinement(spark, tmp_path):
+def test_exact_quantiles_of_continuous_and_tied_values(spark, tmp_path):
     from tablescope.functions.quantiles import exact_quantiles
 
     rng = np.random.default_rng(0)
@@ -116,8 +115,22 @@ def test_exact_quantiles_with_and_without_refinement(spark, tmp_path):
     spark.createDataFrame(rows, "g string, x double").write.parquet(path)
     df = spark.read.parquet(path)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
-    for limit in (10**9, 300):
-        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, ["g"], probs, limit=limit).collect()}
-        for g in "abc":
-            want = np.quantile(np.array([v for k, v in rows if k == g]), probs)
-            assert np.allclose(got[g], want, rtol=0, atol=1e-12), (g, limit)
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, ["g"], probs).collect()}
+    for g in "abc":
+        want = np.quantile(np.array([v for k, v in rows if k == g]), probs)
+        assert np.allclose(got[g], want, rtol=0, atol=1e-12), g
+
+
+def test_exact_quantiles_of_a_million_rows_with_four_values(spark):
+    from tablescope.functions.quantiles import exact_quantiles
+
+    x = F.when(F.col("id") % 10 < 6, 1.0).otherwise(F.col("id") % 10)
+    got = exact_quantiles(spark.range(1_000_000).select(x.alias("x")), [], [0.25, 0.5, 0.65, 0.95]).first()
+    assert tuple(got) == (1_000_000, 1.0, 1.0, 6.0, 9.0)
+
+
+def test_running_totals_of_texts_with_a_common_start(spark):
+    df = spark.range(3000).select(F.format_string("INV-2015-%07d", "id").alias("t"), "id")
+    ranked = running_totals(df, [F.asc("t")], {"n": F.lit(1)})
+    assert ranked.where("n <> id + 1").count() == 0 and ranked.count() == 3000
+    assert df.repartitionByRange(8, "t").select(F.spark_partition_id()).distinct().count() > 4
