@@ -13,7 +13,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import charts, clean, features, iforest, outliers, profile, questions, segments, significance, trends
+from tablescope.operators import (
+    charts,
+    clean,
+    comparisons,
+    customers,
+    features,
+    iforest,
+    outliers,
+    profile,
+    questions,
+    segments,
+    significance,
+    trends,
+)
 from tablescope.plans.tables import load
 from tablescope.sources.sinks import read_csv_as_text, write_csv
 from tablescope.workspace import work_path
@@ -246,6 +259,40 @@ def ledger_executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     return segments.executive_summary(_ledger(spark, folder), "amount", "region_name")
 
 
+def ledger_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, lines and invoices per region, product line, channel and month, with all subtotals."""
+    dimensions = ["region_name", "product_line", "channel"]
+    return comparisons.drilldown(_ledger(spark, folder), "line_id", dimensions, "order_date", "amount", "invoice_no")
+
+
+def ledger_region_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly revenue per region against the year before and against the other regions."""
+    return comparisons.yearly_growth(_ledger(spark, folder), "line_id", "region_name", "order_date", "amount")
+
+
+def ledger_multicollinearity(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the ledger's measures determine each other."""
+    return comparisons.multicollinearity(_ledger(spark, folder), ["quantity", "unit_price", "discount", "amount", "cost", "profit"])
+
+
+# Customers
+
+
+def ledger_customer_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and money spent of every customer, with scores and rank."""
+    return customers.customer_values(_ledger(spark, folder), "line_id", "customer_name", "order_date", "amount", "invoice_no")
+
+
+def ledger_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many first buyers of a product line buy it again in later months."""
+    return customers.cohort_retention(_ledger(spark, folder), "customer_name", "product_line", "order_date")
+
+
+def ledger_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger line with what was known of its customer by then."""
+    return customers.purchase_history(_ledger(spark, folder), "line_id", "customer_name", "order_date", "amount", "cost")
+
+
 # Monthly series
 
 
@@ -398,6 +445,13 @@ def question_routes(spark: SparkSession, folder: str) -> DataFrame:
     return questions.route_questions(load(spark, folder, QUESTIONS))
 
 
+def answer_question_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged question from the ledger in one run."""
+    return questions.answer_questions(
+        load(spark, folder, QUESTIONS), _ledger(spark, folder), "customer_name", "product_line", "channel", "order_date", "amount"
+    )
+
+
 def answer_latest_question(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the most recently logged question about the ledger: the route
     the keyword rules pick and the rows of that analysis as JSON text."""
