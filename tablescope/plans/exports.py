@@ -1,4 +1,4 @@
-"""Export jobs: clean an upload and hand it back as a downloadable CSV."""
+"""Upload jobs: clean an upload and hand it back as a downloadable CSV, and check uploaded rows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.operators.clean import drop_duplicate_rows, impute_median, impute_mode
+from tablescope.plans.tables import load
 from tablescope.sources.csv import read_csv
 from tablescope.sources.sinks import write_csv
+from tablescope.sources.validation import validate_lines
 from tablescope.workspace import work_path
 
 log = logging.getLogger(__name__)
@@ -45,3 +47,32 @@ def clean_uploads_to_csv(spark: SparkSession, uploads: str, target: str, multi_l
     the downloadable CSV to ``target``. Without ``multi_line`` (no quoted line
     breaks) large files are read in parallel splits."""
     return clean_to_csv(read_csv(spark, uploads, multi_line=multi_line), target)
+
+
+# What the columns of an uploaded order file should hold.
+ORDER_TYPES = {
+    "order_ref": "string",
+    "order_date": "timestamp",
+    "customer": "string",
+    "region": "string",
+    "product": "string",
+    "quantity": "long",
+    "unit_price": "double",
+    "revenue": "double",
+    "cost": "double",
+    "profit": "double",
+    "rating": "long",
+}
+
+
+def validated_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the uploaded order lines before analysis. The accepted rows are saved as a
+    typed table, the rejected ones apart with their original line; returns all rows."""
+    saved = work_path(spark, "validated-uploads")
+    checked = validate_lines(load(spark, folder, "upload_lines"), "file_id", "line_no", "line", ORDER_TYPES)
+    checked.write.mode("overwrite").parquet(saved)
+    checked = spark.read.parquet(saved)
+    accepted = checked.where("accepted").drop("line", "bad_columns", "accepted")
+    accepted.write.mode("overwrite").parquet(work_path(spark, "accepted-uploads"))
+    checked.where("not accepted").write.mode("overwrite").parquet(work_path(spark, "rejected-uploads"))
+    return checked.drop("line")

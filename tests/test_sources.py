@@ -15,6 +15,7 @@ from tablescope.sources import csv as csv_source
 from tablescope.sources.jdbc import read_jdbc_table, sample_jdbc_table, sql_query
 from tablescope.sources.router import read_source, source_kind
 from tablescope.sources.sinks import read_csv_as_text, write_csv
+from tablescope.sources.validation import validate_lines
 from tablescope.sources.workbooks import read_workbooks
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -66,6 +67,41 @@ def test_csv_reports_per_file(spark):
     assert quality["one.csv"].n_rows == 4 and quality["one.csv"].duplicate_rows == 0
 
 
+def test_csv_columns_go_by_name(spark):
+    # Made-up uploads for the test: columns in another order, missing and additional.
+    files = {"a.csv": b"id,city\n1,Oslo\n", "b.csv": b"\r\ncity,id,extra\r\nRome,2,x\r\n", "c.csv": b"id\n3\n"}
+    root = write_files(files)
+    for multi_line in (True, False):
+        df = csv_source.read_csv(spark, root, multi_line=multi_line)
+        assert sorted(map(tuple, df.collect())) == [(1, "Oslo", None), (2, "Rome", "x"), (3, None, None)]
+        assert df.columns == ["id", "city", "extra"]
+    report = {(r[0][-5], r.column_name): (r.position, r.missing) for r in csv_source.csv_schema_report(spark, root).collect()}
+    assert report == {("a", "id"): (1, 0), ("a", "city"): (2, 0), ("b", "city"): (1, 0), ("b", "id"): (2, 0), ("b", "extra"): (3, 0), ("c", "id"): (1, 0)}
+    quality = {r[0][-5]: (r.n_rows, r.n_columns, r.missing_cells) for r in csv_source.csv_quality_report(spark, root).collect()}
+    assert quality == {"a": (1, 2, 0), "b": (1, 3, 0), "c": (1, 1, 0)}
+
+
+def test_lines_are_validated_value_by_value(spark):
+    # Made-up uploads for the test, with values that do not fit their columns.
+    lines = ["\ufeffref,at,n,price\r", ' a ,2020-02-29,7,1.5\r', '"b, c",2021-02-29,7.0,n.a.\r', "\r", "NA,2020-01-01 10:20:30,,\r", "d"]
+    rows = [(1, i + 1, v) for i, v in enumerate(lines)] + [(2, 1, "n,ref"), (2, 2, "x,e"), (2, 3, "3, ")]
+    df = spark.createDataFrame(rows, "f long, i int, t string")
+    types = {"ref": "string", "at": "timestamp", "n": "long", "price": "double"}
+    got = validate_lines(df, "f", "i", "t", types).drop("t")
+    assert sorted(map(tuple, got.withColumn("at", F.col("at").cast("string")).collect())) == [
+        (1, 2, "a", "2020-02-29 00:00:00", 7, 1.5, "", True),
+        (1, 3, "b, c", None, None, None, "at,n,price", False),
+        (1, 5, None, "2020-01-01 10:20:30", None, None, "", True),
+        (1, 6, "d", None, None, None, "", True),
+        (2, 2, "e", None, None, None, "n", False),
+        (2, 3, None, None, 3, None, "", True),
+    ]
+
+
+def test_header_names_are_unique():
+    assert csv_source.parse_header('\ufeff"a,b",,x,x\r') == ["a,b", "column_2", "x", "x_2"]
+
+
 def test_csv_export_keeps_spaces_quotes_and_nulls(spark):
     df = spark.createDataFrame([(" a ", 'q"uo,te', None), ("b", None, 3)], "s string, t string, n long")
     target = tempfile.mkdtemp(prefix="tablescope-out-")
