@@ -39,10 +39,11 @@ def bar_data(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFra
     )
 
 
-def line_data(df: DataFrame, x: str, y: str, color: str | None = None, time_unit: str | None = "month") -> DataFrame:
+def line_data(df: DataFrame, x: str, y: str, color: str | None = None, time_unit: str | None = "month", max_points: int | None = None) -> DataFrame:
     """Line points: the sum of y per series and x, with the 1-based position
     of the point in its series. With ``time_unit='month'`` x is the first day
-    of its calendar month. Rows missing x, y or the series are left out."""
+    of its calendar month. Rows missing x, y or the series are left out.
+    ``max_points`` keeps that many evenly spaced points of a longer series."""
     require(df, [x, y] + ([color] if color else []))
     xv = month_of(df, x) if time_unit == "month" else q(x)
     pts = df.select(
@@ -58,6 +59,11 @@ def line_data(df: DataFrame, x: str, y: str, color: str | None = None, time_unit
     else:
         out = running_totals(sums.where(F.col("series").isNotNull()) if color else sums.fillna({"series": ""}), [F.asc("x")], {"seq": F.lit(1)}, partition_by=["series"])
         out = out.withColumn("seq", F.col("seq").cast("int"))
+    if max_points is not None:
+        lengths = out.groupBy("series").agg(F.max("seq").alias("length"))
+        part = [F.floor((F.col("seq") - back) * max_points / F.col("length")) for back in (1, 2)]
+        same = out["series"].eqNullSafe(lengths["series"])
+        out = out.join(lengths, same).drop(lengths["series"]).where((F.col("length") <= max_points) | (part[0] > part[1]))
     return out.select("series", "x", "y", "seq").orderBy("series", "x")
 
 

@@ -8,8 +8,10 @@ number of columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,50 +227,56 @@ def approx_column_quartiles(df: DataFrame, columns: Sequence[str] | None = None,
     )
 
 
+def _pair_sums(columns: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For all column pairs at once: counts and sums over the rows where both are present."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, x, xx, xy = np.zeros((4, columns, columns))
+        for batch in batches:
+            cells = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            there = ~np.isnan(cells)
+            cells, there = np.where(there, cells, 0.0), there.astype(float)
+            n += there.T @ there
+            x += cells.T @ there
+            xx += (cells * cells).T @ there
+            xy += cells.T @ cells
+        i, j = np.triu_indices(columns, 1)
+        sums = {"n": n[i, j], "x": x[i, j], "y": x[j, i], "xx": xx[i, j], "yy": xx[j, i], "xy": xy[i, j]}
+        yield pa.RecordBatch.from_pydict({"i": i.astype("int32"), "j": j.astype("int32"), **sums})
+
+    return add_up
+
+
 def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r of every numeric column pair i < j over rows where both are
     present, with the number of such rows; pairs without a defined r are left
-    out. Each row is unpivoted into one (pair, x, y) row per complete pair, so
-    the aggregation has four compiled aggregates whatever the column count."""
+    out. Each task reduces its rows to one row of sums per pair by matrix
+    products, so wide tables make no row per pair and record."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    if not pairs:
+    if len(cols) < 2:
         return df.sparkSession.createDataFrame([], "column_a string, column_b string, r double, n bigint")
     values = df.select(*[num(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
-    index = {c: i for i, c in enumerate(cols)}
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("pair"),
-                F.col(f"v{index[a]}").alias("x"),
-                F.col(f"v{index[b]}").alias("y"),
-            )
-            for k, (a, b) in enumerate(pairs)
-        ]
-    )
-    long = values.select(F.explode(cells).alias("e")).select("e.pair", "e.x", "e.y")
-    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-    )
-    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    # Sums of distances from the mean lose no digits; a constant column gives exact zeros.
+    centres = values.agg(*[F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)).alias(c) for c in values.columns]).first()
+    centred = values.select(*[(F.col(c) - F.lit(centres[c] or 0.0)).alias(c) for c in values.columns])
+    sums = centred.mapInArrow(_pair_sums(len(cols)), "i int, j int, n double, x double, y double, xx double, yy double, xy double")
+    names = ("n", "x", "y", "xx", "yy", "xy")
+    stats = sums.groupBy("i", "j").agg(*[F.sum(s).alias(s) for s in names]).where("n >= 2")
+    n, x, y, xx, yy, xy = map(F.col, names)
+    sxx, syy = xx - x * x / n, yy - y * y / n
+    r = (xy - x * y / n) / F.sqrt(sxx * syy)
+    # A spread this far below the sum of squares is rounding: the column is constant there.
+    varied = (sxx > 1e-14 * xx) & (syy > 1e-14 * yy)
+    labels = F.array(*[F.lit(c) for c in cols])
     return (
-        stats.select(
-            F.element_at(names_a, F.col("pair") + 1).alias("column_a"),
-            F.element_at(names_b, F.col("pair") + 1).alias("column_b"),
-            r.alias("r"),
-            F.col("n").cast("long").alias("n"),
-            "pair",
+        stats.where(varied)
+        .orderBy("i", "j")
+        .select(
+            F.get(labels, F.col("i")).alias("column_a"),
+            F.get(labels, F.col("j")).alias("column_b"),
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"),
+            n.cast("long").alias("n"),
         )
-        .where((F.col("n") >= 2) & F.col("r").isNotNull())
-        .orderBy("pair")
-        .drop("pair")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tablescope.operators import comparisons, questions
+from tablescope.operators import charts, comparisons, features, profile, questions
 
 
 def test_multicollinearity_names_determined_measures_only(spark):
@@ -44,3 +44,36 @@ def test_question_log_is_answered_line_by_line(spark):
         (5, 2, "compare_groups", "Store", 40.0),
         (6, 1, "dataset_overview", "rows", 4.0),
     ]
+
+
+def test_typed_questions_use_the_columns_they_name(spark):
+    rows = [(i, f"INV-{i}", ("tea", "jam", "rye")[i % 3], ("Online", "Store")[i % 2], float(i % 3)) for i in range(60)]
+    df = spark.createDataFrame(rows, "line_id long, invoice_no string, product_line string, channel string, amount double")
+    route, top = questions.answer_question(df, "top 2 products by revenue")
+    assert route == "top_n" and [tuple(r) for r in top.collect()] == [(1, "rye", 40.0), (2, "jam", 20.0)]
+    assert questions.answer_question(df, "top 99999999999 products")[1].count() == 3
+    assert [r.group_value for r in questions.answer_question(df, "compare channels")[1].collect()] == ["Online", "Store"]
+
+
+def test_correlations_of_a_wide_table(spark):
+    rng = np.random.default_rng(5)
+    cells = rng.normal(size=(300, 60)) + 1e6
+    cells[:, 1] = cells[:, 0] * 2
+    cells[:, 2] = 0.1  # constant
+    cells[rng.random(cells.shape) < 0.1] = np.nan
+    df = spark.createDataFrame(cells.tolist(), [f"c{i}" for i in range(60)]).repartition(3)
+    got = {(r.column_a, r.column_b): (r.r, r.n) for r in profile.pair_correlations(df).collect()}
+    assert len(got) == 59 * 58 // 2
+    for i, j in ((0, 1), (3, 9), (58, 59)):
+        both = ~np.isnan(cells[:, i]) & ~np.isnan(cells[:, j])
+        r, n = got[f"c{i}", f"c{j}"]
+        assert n == both.sum() and np.isclose(r, np.corrcoef(cells[both, i], cells[both, j])[0, 1], atol=1e-9)
+
+
+def test_one_hot_vectors_and_thinned_lines(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), (None, 3), ("b", 4)], "s string, n int")
+    got = {r.n: r.s_vector.toArray().tolist() for r in features.one_hot_vectors(df, "s").collect()}
+    assert got == {1: [0, 0, 1], 2: [0, 1, 0], 3: [1, 0, 0], 4: [0, 0, 1]}
+    days = spark.range(10).selectExpr("id AS x", "1.0D AS y")
+    assert [r.seq for r in charts.line_data(days, "x", "y", time_unit=None, max_points=4).collect()] == [1, 4, 6, 9]
+    assert charts.line_data(days, "x", "y", time_unit=None, max_points=10).count() == 10
