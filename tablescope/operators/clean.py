@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescope.functions.columns import (
     NUMERIC,
@@ -47,7 +48,11 @@ def _fill_numeric(df: DataFrame, cols: Sequence[str], approx: bool, accuracy: in
     out = []
     for name in df.columns:
         if name in todo:
-            filled = F.coalesce(num(df, name), F.lit(medians.get(name)).cast("double"))
+            kind = field(df, name).dataType
+            if isinstance(kind, T.DecimalType):
+                filled = F.coalesce(q(name), F.lit(medians.get(name)).cast(kind))
+            else:
+                filled = F.coalesce(num(df, name), F.lit(medians.get(name)).cast("double"))
             out.append(filled.alias(name))
         else:
             out.append(q(name))
@@ -56,8 +61,9 @@ def _fill_numeric(df: DataFrame, cols: Sequence[str], approx: bool, accuracy: in
 
 def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill NULL and NaN of each numeric column with its exact median
-    (linear interpolation). A column with gaps becomes double; an all-null
-    column stays null; columns without gaps keep their type."""
+    (linear interpolation). A column with gaps becomes double, but decimals
+    keep their type; an all-null column stays null; columns without gaps keep
+    their type."""
     cols = list(columns) if columns is not None else numeric_columns(df)
     require(df, cols, "numeric")
     return _fill_numeric(df, cols, approx=False, accuracy=0)

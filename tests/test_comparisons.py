@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tablescope.operators import charts, comparisons, features, profile, questions
+from tablescope.operators import charts, clean, comparisons, features, profile, questions
 
 
 def test_multicollinearity_names_determined_measures_only(spark):
@@ -77,3 +77,9 @@ def test_one_hot_vectors_and_thinned_lines(spark):
     days = spark.range(10).selectExpr("id AS x", "1.0D AS y")
     assert [r.seq for r in charts.line_data(days, "x", "y", time_unit=None, max_points=4).collect()] == [1, 4, 6, 9]
     assert charts.line_data(days, "x", "y", time_unit=None, max_points=10).count() == 10
+
+
+def test_median_fill_keeps_decimals(spark):
+    df = spark.sql("SELECT * FROM VALUES (1.10BD), (2.30BD), (NULL) AS t(d)")
+    filled = clean.impute_median(df)
+    assert filled.dtypes == df.dtypes and sorted(str(r.d) for r in filled.collect()) == ["1.10", "1.70", "2.30"]
