@@ -47,7 +47,7 @@ class WordTokens(dict):
         if word[-1] in ".," and word[:-1].isalpha():
             return self[word[:-1]] + self[word[-1]]  # not kept: the word itself is
         if word.isalpha():  # one unit to the tokenizer, so its model can be asked directly
-            letters = word if word.isascii() else "".join(self.characters[b] for b in unicodedata.normalize("NFC", word).encode())
+            letters = word if word.isascii() else "".join(self.characters[b] for b in word.encode())
             ids = [token.id for token in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -61,6 +61,10 @@ class WordTokens(dict):
         if len(self) > self.LIMIT:
             self.clear()
             self[""] = b""
+        text = text or ""
         # A final sigma would be lower-cased by its place in the word; the tokenizer goes by letter.
-        words = (text or "").replace("Σ", "σ").lower().replace("\n", " ").split(" ")
-        return b"".join(map(self.__getitem__, words))
+        lowered = text.replace("Σ", "σ").lower()
+        # The tokenizer composes characters before it lower-cases them: that is left to it.
+        if not (unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered)):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.__getitem__, lowered.replace("\n", " ").split(" ")))

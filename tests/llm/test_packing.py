@@ -15,6 +15,7 @@ from tablescope.llm.word_tokens import WordTokens
 ODD = [
     None, "", " ", "Hello, world. It's ok", "ΟΔΥΣΣΕΥΣ İstanbul Straße ǅ K", "été ́a", "a.b ...,. x!. don'today 's",
     "tab\tand\x0bothers here x\x1cy\x85z", "12 3a4 ½ ٣", "<|endoftext|> a<|startoftext|>b", "日本語 テスト。", "🙂👍🏽 é́", "x" * 300, "word. " * 9000,
+    "\u09ac\u09be\u09dc\u09bf \u09a8\u09df", "\u03aa\u0301 a", "a\u1ac2\u0652 B", "CAFE\u0301 x",
 ]
 
 
