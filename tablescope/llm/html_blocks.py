@@ -92,6 +92,7 @@ def blocks(page: str) -> list[Block]:
 TEXT = [
     ("article", ""), ("main", ""), ("div", "content"), ("div", "post-body"), ("div", "entry-content"), ("section", "article-text"), ("div", "story"),
     ("div", "main-content"), ("td", "text"), ("div", "article"), ("article", "post"), ("main", "page-main"),
+    ("div", "post"), ("div", "body"), ("div", "main"), ("section", ""), ("div", ""), ("div", "blog-entry"), ("article", ""), ("article", ""),
 ]
 #: Elements that hold everything else, by kind.
 REST = {
@@ -147,22 +148,26 @@ def invented_page(rng: random.Random) -> tuple[str, list[bool]]:
         if rng.random() < 0.8:
             block(rng.choice(["h1", "h1", "h2"]), rng.randint(1, 12), True)
         for _ in range(rng.choice([1, 2, 4, 8, 16, 30])):
-            if rng.random() < 0.04:
-                other(rng.choice(["advert", "side", "form", "notice"]))
+            if rng.random() < 0.08:
+                other(rng.choice(["advert", "side", "form", "notice", "menu"]))
             if rng.random() < 0.05:
                 out.append("<ul>")
                 for _ in range(rng.randint(1, 5)):
                     block("li", rng.randint(1, 20), True)
                 out.append("</ul>")
             block(rng.choice(["p"] * 8 + ["li", "h2", "blockquote", "pre"]), rng.choice([1, 2, 5, 20, 60, 120]), True, link=rng.random() < 0.04)
-        if rng.random() < 0.15:
-            other("comments")
+        for kind in ("side", "advert", "form", "notice", "comments", "bottom"):
+            if rng.random() < 0.12:
+                other(kind)
 
     def page() -> None:
         for kind in ("notice", "top", "menu", "advert", "side"):
             if rng.random() < 0.5:
                 other(kind)
-        element(*rng.choice(TEXT), text)
+        if rng.random() < 0.1:
+            text()  # right in the page's body
+        else:
+            element(*rng.choice(TEXT), text)
         for kind in ("advert", "comments", "side", "form", "notice", "menu"):
             if rng.random() < 0.3:
                 other(kind)

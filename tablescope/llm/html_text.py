@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tablescope.llm.html_blocks import Block, blocks, invented_page
 
 #: Sizes of the hashed element and word vectors, of further figures, and of each direction's state.
-ELEMENTS, WORDS, FIGURES, STATE = 96, 16, 6, 16
+ELEMENTS, WORDS, FIGURES, STATE = 160, 16, 6, 16
 SIZE = 2 * ELEMENTS + WORDS + FIGURES
-TRAINING_PAGES, BATCH_PAGES, EPOCHS = 1200, 30, 5
+TRAINING_PAGES, BATCH_PAGES, EPOCHS = 2500, 30, 6
 #: Blocks, counted with padding, that are labelled at a time.
 LABELLED = 20_000
 

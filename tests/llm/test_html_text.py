@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from tablescope.llm.html_blocks import blocks, invented_page
-from tablescope.llm.html_text import extract_main_text, trained_labeller, vectors
+from tablescope.llm.html_text import extract_main_text, main_texts, trained_labeller, vectors
 
 PAGE = """<!DOCTYPE html><html><head><title>No title</title><style>p{margin:0}</style><script>var t="<p>no</p>";</script></head><body>
 <div class="cookie-notice">We use cookies.</div><header><a href="/">Home page</a></header><nav><ul><li><a href="/a">One</a></li><li><a href="/b">Two</a></li></ul></nav>
@@ -30,6 +30,14 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_other_parts_within_the_main_text():
+    aside = '<aside><h3>More</h3><ul><li><a href="/x">Another story</a></li></ul></aside><div class="advertisement"><p>Buy this thing today.</p></div>'
+    after = '<div id="comments"><ol><li><p>I do not agree with what is said above, not at all.</p></li></ol></div><footer><p>&copy; A paper</p></footer>'
+    for start, end in [("<article>", "</article>"), ('<div class="post">', "</div>"), ("<main>", "</main>"), ("", "")]:
+        page = f"<html><body><nav><a href='/'>Home</a></nav>{start}<h1>A title</h1><p>The first paragraph of a story.</p>{aside}<p>And its second one, which ends it.</p>{after}{end}</body></html>"
+        assert main_texts([page], trained_labeller()) == ["A title\n\nThe first paragraph of a story.\n\nAnd its second one, which ends it."], start
+
+
 def test_unseen_layouts_are_labelled_well():
     rng, right = random.Random(123), []
     for _ in range(300):
