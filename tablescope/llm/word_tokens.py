@@ -8,9 +8,9 @@ again; the library encodes each of them once and the ids are kept.
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
 
-import numpy as np
 from tokenizers import Tokenizer
 
 
@@ -30,6 +30,10 @@ def byte_characters() -> list[str]:
     return [chr(byte if byte in visible else next(spare)) for byte in range(256)]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens(dict):
     """Word to its ids, as bytes of little-endian unsigned 32-bit integers."""
 
@@ -51,7 +55,7 @@ class WordTokens(dict):
             ids = [token.id for token in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+        found = _packed(ids)
         if len(word) < 100:
             self[word] = found
         return found
@@ -66,5 +70,5 @@ class WordTokens(dict):
         lowered = text.replace("Σ", "σ").lower()
         # The tokenizer composes characters before it lower-cases them: that is left to it.
         if not (unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered)):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.__getitem__, lowered.replace("\n", " ").split(" ")))
