@@ -18,8 +18,6 @@ from tablescope.llm.words import byte_grams, windows, word_codes
 
 #: Bytes per run, and buckets that runs are hashed into.
 GRAM, BUCKETS = 3, 1 << 16
-#: Trusted documents that the target model is estimated from, at most.
-TRUSTED = 20_000
 #: A document is kept if its log-likelihood ratio per run is at least this.
 LEAST_RATIO = -0.5
 #: Characters that count as symbols.
@@ -48,14 +46,16 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", t
     One observation is added to what the target model counted and to what it would
     have counted in ordinary text, so rare runs hardly tell and frequent ones do.
 
-    The corpus model counts all of ``docs``. The target model counts the documents
-    whose ids are in the first column of ``trusted``, up to ``TRUSTED`` of them (those with the
-    smallest id hashes). Without any trusted text all ratios are 0.
+    The corpus model counts all of ``docs``. The target model counts all documents
+    whose ids are in the first column of ``trusted``. Without any trusted text all
+    ratios are 0.
     """
-    ids = trusted.select(F.col(trusted.columns[0]).cast("long").alias("id")).where("id is not null").distinct()
-    chosen = ids.orderBy(F.xxhash64("id"), "id").limit(TRUSTED).withColumn("trusted", F.lit(True))
+    ids = trusted.select(F.col(trusted.columns[0]).cast("long").alias("trusted_id")).where("trusted_id is not null").distinct()
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    marked = rows.join(F.broadcast(chosen), "id", "left").select("text", "trusted")
+    # Rows without an id match nothing; their text's hash spreads them over the tasks.
+    same = (F.coalesce("id", F.xxhash64("text")) == F.col("trusted_id")) & F.col("id").isNotNull()
+    # Merged at every size, so that disk use grows in step with the texts.
+    marked = rows.join(ids.hint("merge"), same, "left").select("text", F.col("trusted_id").isNotNull().alias("trusted"))
     sums = marked.mapInArrow(_count, "bucket long, corpus long, trusted long").groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
     found = sums.toPandas()  # a row per bucket at most
     counts = np.zeros((2, BUCKETS))

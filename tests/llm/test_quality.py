@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ def test_counts_equal_plain_counting(spark, texts):
     assert rows[6].kept and quality_rules.quality_rules(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_every_trusted_document_counts(spark):
+    n = 20_500
+    docs = spark.range(2 * n).selectExpr("id as doc_id", f"if(id < {n}, 'abc', 'xyz') as text")
+    docs = docs.union(spark.createDataFrame([(None, "xyz")] * 2, "doc_id long, text string"))
+    ids = docs.where(f"doc_id < {n} or doc_id is null").select("doc_id")
+    ratios = quality_rules.log_ratios(docs, ids.union(ids))
+    abc, xyz = (ratios[quality_rules._grams(text)[0]] for text in ("abc", "xyz"))
+    share = n / (2 * n + 2)
+    assert abc == pytest.approx(np.log((n + 1) / (n * share + 1)), abs=1e-5)
+    assert xyz == pytest.approx(-np.log(n * (1 - share) + 1), abs=1e-5)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, sf001):
     labels = load(spark, sf001, "labels")
