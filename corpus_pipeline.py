@@ -7,6 +7,7 @@ below the checkpoint folder, so a failed run loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablescope.llm import near_dedup, packing, quality_classifier, quality_rules
 from tablescope.llm.corpus_jobs import HELD_OUT, trusted_documents
@@ -14,25 +15,40 @@ from tablescope.llm.storage import saved
 from tablescope.plans.tables import load
 
 
-def _only(docs: DataFrame, verdicts: DataFrame, accepted: str) -> DataFrame:
-    """Rows of ``docs`` whose id has an accepted verdict."""
-    return docs.join(verdicts.where(accepted).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: Column with a number of its own for every row, whatever its doc_id.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``ROW``, written once so that every reading gives the same numbers."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _only(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The numbered rows that ``accepted`` lists, without their numbers."""
+    return rows.join(accepted.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or read unlike trusted text."""
-    return _only(docs, quality_rules.quality_rules(docs, trusted_documents(spark, folder)), "kept")
+    rows = _numbered(docs)
+    trusted = rows.join(trusted_documents(spark, folder), "doc_id", "left_semi").select(ROW)
+    return _only(rows, quality_rules.quality_rules(rows, trusted, ROW).where("kept"))
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier takes for bad ones."""
-    model = quality_classifier.fit(docs, load(spark, folder, "labels").where(f"not {HELD_OUT}"))
-    return _only(docs, quality_classifier.score_quality(docs, model), "predicted = 1")
+    rows = _numbered(docs)
+    model = quality_classifier.fit(rows, load(spark, folder, "labels").where(f"not {HELD_OUT}"))
+    return _only(rows, quality_classifier.score_quality(rows, model, id_column=ROW).where("predicted = 1"))
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _only(docs, near_dedup.near_duplicates(docs), "kept")
+    """Keep one row of each group of near copies: the one with the smallest doc_id, if any has one."""
+    rows = _numbered(docs)
+    groups = near_dedup.near_duplicates(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
+    return _only(rows, groups.groupBy("component_id").agg(first).select(f"first.{ROW}"))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
