@@ -5,19 +5,22 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 
-#: Elements whose content is never text to read.
-HIDDEN = "script|style|noscript|template|title|svg|textarea|select|button|iframe|object"
+#: Elements whose content is never text to read: those that only their own end tag ends, and others.
+RAW = "script|style|noscript|template|title|textarea|iframe"
+HIDDEN = {"svg", "select", "button", "object"}
 #: Elements that hold other blocks; the innermost others name the block itself.
 CONTAINERS = set("html body div section article main nav header footer aside form ul ol dl table tr td th fieldset figure details blockquote ins center".split())
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary legend address hr option".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>",
     re.I | re.S,
 )
+_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+>", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _PART = re.compile(r"[a-z]+")
 
@@ -41,6 +44,29 @@ def _names(tag: str, rest: str) -> tuple[str, ...]:
     return tuple(found)
 
 
+def _hidden_end(page: str, tag: str, at: int) -> int:
+    """Where a hidden element ends whose content starts at ``at``.
+
+    That is behind its end tag. If its parent ends or another such element starts
+    before, the end tag is missing, and the element ends at the first block border.
+    """
+    border, inside = None, Counter()
+    for match in _TAG.finditer(page, at):
+        end, name = match[1], match[2].lower()
+        if name == tag:
+            if end:
+                return match.end()
+            break
+        if border is None and name != "option" and (name in CONTAINERS or name in LEAVES):
+            border = match.start()
+        if end and not inside[name]:
+            break
+        inside[name] += -1 if end else 1
+    else:
+        return len(page) if border is None else border
+    return match.start() if border is None else border
+
+
 def blocks(page: str) -> list[Block]:
     """All text blocks of a page in order, references decoded and white space made single.
 
@@ -62,13 +88,16 @@ def blocks(page: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for match in _TOKEN.finditer(page):
+    while match := _TOKEN.search(page, at):
         if match.start() > at:
             pieces.append(page[at : match.start()])
             linked += in_link * (match.start() - at)
         at = match.end()
         tag = (match["tag"] or "").lower()
-        if tag == "a":
+        if tag in HIDDEN:
+            if not match["end"] and not match["rest"].endswith("/"):
+                at = _hidden_end(page, tag, at)
+        elif tag == "a":
             in_link = not match["end"]
         elif tag == "br":
             pieces.append(" ")

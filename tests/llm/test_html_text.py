@@ -30,6 +30,15 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_hidden_elements_without_end_tag_hide_no_later_text():
+    texts = lambda page: [block.text for block in blocks(page)]
+    for hidden in ('<svg class="icon"/>', "<button>Share", "<select><option>One<option>Two", "<object data='x'>", "<svg><path d='M0'/>", "<button><div>Share</div></button>", "<svg><title/></svg>"):
+        for after in ("", "<form><button>Go</button><select></select><object></object><svg></svg></form>"):
+            assert texts(f"<article><p>First.</p>{hidden}<p>Second.</p><p>Third.</p></article>{after}<p>Last.") == ["First.", "Second.", "Third.", "Last."], hidden
+    assert texts("<p>One <span><button>Share</span> two.</p>") == ["One two."]
+    assert texts("<p>One.</p><script>var a = '<p>no</p>'") == ["One."]
+
+
 def test_other_parts_within_the_main_text():
     aside = '<aside><h3>More</h3><ul><li><a href="/x">Another story</a></li></ul></aside><div class="advertisement"><p>Buy this thing today.</p></div>'
     after = '<div id="comments"><ol><li><p>I do not agree with what is said above, not at all.</p></li></ol></div><footer><p>&copy; A paper</p></footer>'
