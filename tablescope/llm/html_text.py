@@ -45,8 +45,8 @@ def vectors(page: list[Block]) -> np.ndarray:
     for i, block in enumerate(page):
         out[i, :ELEMENTS] = _elements(block.path)
         out[i, ELEMENTS : 2 * ELEMENTS] = _elements(block.leaf)
-        for word in block.text[:200].lower().split()[:12]:
-            out[i, 2 * ELEMENTS + zlib.crc32(word.encode()) % WORDS] += 0.1
+        words = [zlib.crc32(word) % WORDS for word in block.text.lower().encode().split()]
+        out[i, 2 * ELEMENTS : 2 * ELEMENTS + WORDS] = np.bincount(words, minlength=WORDS) / len(words)
         size = len(block.text)
         out[i, -FIGURES:] = (np.log1p(size) / 5, block.linked, block.text[-1] in ".!?", size > 80, i / len(page), 1)
     return out

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from tablescope.llm.html_blocks import blocks, invented_page
-from tablescope.llm.html_text import extract_main_text, main_texts, trained_labeller, vectors
+from tablescope.llm.html_text import ELEMENTS, WORDS, extract_main_text, main_texts, trained_labeller, vectors
 
 PAGE = """<!DOCTYPE html><html><head><title>No title</title><style>p{margin:0}</style><script>var t="<p>no</p>";</script></head><body>
 <div class="cookie-notice">We use cookies.</div><header><a href="/">Home page</a></header><nav><ul><li><a href="/a">One</a></li><li><a href="/b">Two</a></li></ul></nav>
@@ -39,6 +39,12 @@ def test_hidden_elements_without_end_tag_hide_no_later_text():
     assert texts("<p>One.</p><script>var a = '<p>no</p>'") == ["One."]
 
 
+def test_all_words_of_a_block_count():
+    page = "".join(f"<p>{'word ' * 100}{end}</p>" for end in ("one", "two", "six", "ten"))
+    words = vectors(blocks(page))[:, 2 * ELEMENTS : 2 * ELEMENTS + WORDS]
+    assert len(np.unique(words, axis=0)) > 1 and np.allclose(words.sum(axis=1), 1)
+
+
 def test_other_parts_within_the_main_text():
     aside = '<aside><h3>More</h3><ul><li><a href="/x">Another story</a></li></ul></aside><div class="advertisement"><p>Buy this thing today.</p></div>'
     after = '<div id="comments"><ol><li><p>I do not agree with what is said above, not at all.</p></li></ol></div><footer><p>&copy; A paper</p></footer>'
