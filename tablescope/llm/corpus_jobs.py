@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import byte_bpe, fingerprints, html_text, licenses, near_dedup, packing, quality_classifier, quality_rules, token_files, warc
+from tablescope.llm import (
+    byte_bpe,
+    fill_middle,
+    fingerprints,
+    html_text,
+    licenses,
+    near_dedup,
+    packing,
+    periodic_runs,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    token_files,
+    warc,
+)
+from tablescope.llm.storage import saved
 from tablescope.plans.tables import load
 from tablescope.workspace import work_path
 
@@ -81,3 +96,41 @@ def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def summarised_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: their number, the strongest one, and digests.
+
+    The strongest run has most rounds; of equal ones, the first, with the smaller period.
+    runs_sha256 covers a line ``start,length,period`` per run, collapsed_sha256 the text
+    without the repeats.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    # Compared as fractions, so that equal ones are equal.
+    rounds = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    order = lambda a, b: F.signum(F.when(rounds(a, b) != 0, rounds(a, b)).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])).cast("int")
+    best = F.get(F.array_sort("runs", order), F.lit(0))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    rows = found.select("doc_id", "runs", best.alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    milli = F.floor(1000 * F.col("best.length") / F.col("best.period"))
+    return rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*", milli.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands as ``kind:start:end``.
+
+    base_sha256 covers only what is found by its form, without the words that reveal it.
+    """
+    found = personal_data.sanitise(load(spark, folder, "documents"), with_text=False)
+    of = lambda kind: F.filter("spans", lambda x: x["kind"] == kind)
+    listed = lambda kinds: F.array_join(F.transform(F.concat(*map(of, kinds)), lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    base = listed(list(personal_data.FORMS))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(personal_data.KINDS).alias("spans"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-middle examples of all documents: their form, lengths, and digests of result and restored text."""
+    stored = saved(fill_middle.store_frames(load(spark, folder, "documents")), "text-frames")
+    found = fill_middle.digests(fill_middle.fill_in_middle(stored))
+    return found.withColumnsRenamed({"id": "doc_id", "n_tokens": "n"})
