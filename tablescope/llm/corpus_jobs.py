@@ -49,8 +49,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in training sequences of 4096 tokens, piece by piece."""
-    return packing.pack(load(spark, folder, "documents"), with_ids=False)
+    """All documents in training sequences of 4096 tokens, piece by piece, with any number of pieces each."""
+    tokens = packing.Limits().tokens
+    return packing.pack(load(spark, folder, "documents"), limits=packing.Limits(segments=tokens), with_ids=False)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

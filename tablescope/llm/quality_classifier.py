@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablescope.llm.storage import whole_row
 from tablescope.llm.words import byte_grams, word_codes
 
 #: Rows of the table of vectors for words, and for runs of characters of each width.
@@ -102,18 +104,23 @@ def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.score((text.as_py() or "").encode()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), *batch.columns[2:]], names=["id", "score", *batch.schema.names[2:]])
 
     return run
 
 
-def score_quality(docs: DataFrame, model: Model, least: float = 0.3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: Model, least: float = 0.3, id_column: str = "doc_id", text_column: str = "text", with_row: bool = False
+) -> DataFrame:
     """Score every whole text: the id column, score (0 to 1) and predicted (1 if score is ``least`` or more).
 
+    With ``with_row``, the column row holds the whole input row as a struct, to filter
+    the table in place.
+
     One row per input row, whatever its id; other columns are ignored. Null and empty
     texts get the share of good documents in training. An empty table gives an empty
     result.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    scored = rows.mapInArrow(_score(model), "id long, score double")
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), *whole_row(docs, with_row))
+    scored = rows.mapInArrow(_score(model), T.StructType([T.StructField("id", T.LongType()), T.StructField("score", T.DoubleType()), *rows.schema.fields[2:]]))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int")).withColumnRenamed("id", id_column)

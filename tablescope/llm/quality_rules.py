@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablescope.llm.storage import whole_row
 from tablescope.llm.words import byte_grams, windows, word_codes
 
 #: Bytes per run, and buckets that runs are hashed into.
@@ -103,12 +105,15 @@ def _judge(ratios: np.ndarray):
                 grams = _grams(text)
                 scores.append(float(ratios[grams].mean(dtype=np.float64)) if len(grams) else 0.0)
             columns = [pa.array([row[name] for row in rows], pa.int64()) for name in _COUNTS]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(scores, pa.float64())], names=["id", *_COUNTS, "ratio"])
+            names = ["id", *_COUNTS, "ratio", *batch.schema.names[2:]]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(scores, pa.float64()), *batch.columns[2:]], names=names)
 
     return run
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def quality_rules(
+    docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_row: bool = False
+) -> DataFrame:
     """Measure every text and decide whether it is kept.
 
     docs: an integer id and a text per row; trusted: ids of trusted documents in the
@@ -122,13 +127,15 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id"
     - ratio: the log-likelihood ratio of trusted text to corpus per run of ``GRAM`` bytes
     - base_failed: fewer than 20 words, or over 30 % of them repeated
     - kept: not base_failed and ratio is at least ``LEAST_RATIO``
+    - row: the whole input row as a struct, if ``with_row``, to filter the table in place
 
     A null text counts as empty: all counts 0, base_failed. Texts of under ``GRAM``
     bytes have ratio 0. Rows with null or repeated ids are judged like others. With no
     trusted documents only the counts decide. An empty table gives an empty result.
     """
     ratios = log_ratios(docs, trusted, id_column, text_column)
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    judged = rows.mapInArrow(_judge(ratios), "id long, " + ", ".join(f"{name} long" for name in _COUNTS) + ", ratio double")
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), *whole_row(docs, with_row))
+    counts = T.StructType([T.StructField("id", T.LongType()), *(T.StructField(name, T.LongType()) for name in _COUNTS), T.StructField("ratio", T.DoubleType())])
+    judged = rows.mapInArrow(_judge(ratios), T.StructType(counts.fields + rows.schema.fields[2:]))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= LEAST_RATIO)).withColumnRenamed("id", id_column)

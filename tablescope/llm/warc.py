@@ -34,31 +34,32 @@ INDEX = pa.schema(
 _INDEX_SQL = "page_id long, url string, digest string, record_type string, file string, offset long, length long"
 
 
-def _record_id(page: int | None) -> str:
-    return f"<urn:page:{'' if page is None else page}>"
+def _record_id(page: int | None, file: str, offset: int) -> str:
+    """The id of the record at one place of one file. Places differ where page ids repeat."""
+    name = file.rpartition("/")[2].partition(".")[0]
+    return f"<urn:page:{'' if page is None else page}:{name}:{offset}>"
 
 
 def _page_of(record_id: str) -> int | None:
-    number = record_id.removeprefix("<urn:page:").removesuffix(">")
+    number = record_id.split(":")[2]
     return int(number) if number else None
 
 
-def record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record, gzipped by itself; a revisit has the HTTP header without the payload."""
-    digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if refers_to is not None else http + payload
+def record(record_id: str, url: str | None, size: int, digest: str, payload: bytes | None, refers_to: str | None, date: str) -> bytes:
+    """One WARC record, gzipped by itself; a revisit names another record and has the HTTP header only."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block = http + (payload or b"")
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", _record_id(page)),
+        ("WARC-Record-ID", record_id),
         ("WARC-Date", date),
         ("WARC-Target-URI", quote(url or "about:blank", safe="%/:=&?~#+!$,;'@()*[]")),
-        ("WARC-Payload-Digest", digest),
+        ("WARC-Payload-Digest", "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()),
         ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", len(block)),
     ]
     if refers_to is not None:
-        fields += [("WARC-Refers-To", _record_id(refers_to)), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
+        fields += [("WARC-Refers-To", refers_to), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields) + "\r\n"
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 4, mtime=0)
 
@@ -88,19 +89,26 @@ def parse(data: bytes) -> dict:
 
 
 def _write(folder: str, date: str):
+    """Write the rows of each task: page, url, html, and for revisits size, digest and the record they name."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = None
         for batch in batches:
             rows = []
-            for page, url, html, first in zip(*batch.columns):
-                page, url, payload, first = page.as_py(), url.as_py(), (html.as_py() or "").encode(), first.as_py()
+            for page, url, html, size, digest, first, first_file, first_offset in zip(*batch.columns):
+                page, url, payload, refers_to = page.as_py(), url.as_py(), None, None
+                if first.is_valid:
+                    size, digest = size.as_py(), digest.as_py()
+                    refers_to = _record_id(first.as_py(), first_file.as_py(), first_offset.as_py())
+                else:
+                    payload = (html.as_py() or "").encode()
+                    size, digest = len(payload), hashlib.sha1(payload).hexdigest()
                 if file and file.size >= FILE_BYTES:
                     file.close()
                     file = None
                 file = file or NewFile(folder, ".warc.gz")
-                data = record(page, url, payload, first, date)
-                kind = "response" if first is None else "revisit"
-                rows.append((page, url, hashlib.sha1(payload).hexdigest(), kind, file.path, file.write(data), len(data)))
+                data = record(_record_id(page, file.path, file.size), url, size, digest, payload, refers_to, date)
+                rows.append((page, url, digest, "revisit" if refers_to else "response", file.path, file.write(data), len(data)))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * 7, INDEX)], schema=INDEX)
         if file:
             file.close()
@@ -116,21 +124,31 @@ def write_archives(
     pages: an integer id, a URL and HTML text per row; other columns are ignored. The
     payload is the HTML in UTF-8, empty for null. Of pages with equal payloads of at
     least ``LEAST_SHARED`` bytes, that with the largest id is the response and the
-    others revisit it; rows that repeat that id, and pages with a null id, are
-    responses as well. ``date`` is the capture time of all records. An empty table
-    gives an empty index.
+    others revisit it; rows that repeat that id and payload, and pages with a null id,
+    are responses as well. Pages that share an id but not a payload are pages of their
+    own. ``date`` is the capture time of all records. An empty table gives an empty index.
 
-    Only digests and ids are grouped. The HTML itself is not shuffled unless the
-    table of revisits is too large to be sent to every task.
+    Responses are written first, so that revisits can name their records. Only digests,
+    ids and URLs are grouped; revisits are written from them. The HTML itself is not
+    shuffled unless the table of revisits is too large to be sent to every task.
     """
     rows = pages.select(F.col(id_column).cast("long").alias("page"), F.col(url_column).cast("string").alias("url"), F.col(html_column).cast("string").alias("html"))
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    digests = rows.where(F.octet_length(payload) >= LEAST_SHARED).where("page is not null").select("page", F.unhex(F.sha1(payload)).alias("digest"))
-    digests = saved(digests, "page-digests")
-    shared = digests.groupBy("digest").agg(F.max("page").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(shared, "digest").where("page <> first").select("page", "first").distinct()
-    marked = rows.join(saved(revisits, "revisits"), "page", "left").select("page", "url", "html", "first")
-    return saved(marked.mapInArrow(_write(folder, date), _INDEX_SQL), "archive-index")
+    long = rows.where((F.octet_length(payload) >= LEAST_SHARED) & F.col("page").isNotNull())
+    described = saved(long.select("page", "url", F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest")), "page-digests")
+    shared = described.groupBy("digest").agg(F.max("page").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = saved(described.join(shared, "digest").where("page <> first"), "revisits")
+
+    known = revisits.select("page", "digest").distinct()
+    responses = rows.withColumn("digest", F.sha1(payload)).join(known, ["page", "digest"], "left_anti")
+    no_target = {"size": "int", "digest": "string", "first": "long", "file": "string", "offset": "long"}
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in no_target.items()]
+    index = saved(responses.select("page", "url", "html", *none).mapInArrow(_write(folder, date), _INDEX_SQL), "archive-index")
+
+    place = F.min(F.struct("file", "offset")).alias("place")
+    named = index.withColumnRenamed("page_id", "first").join(revisits.select("digest", "first").distinct(), ["digest", "first"]).groupBy("digest").agg(place)
+    again = revisits.join(named, "digest").select("page", "url", F.lit(None).cast("string").alias("html"), "size", "digest", "first", "place.file", "place.offset")
+    return index.union(saved(again.mapInArrow(_write(folder, date), _INDEX_SQL), "revisit-index"))
 
 
 _RECORD = pa.schema(

@@ -64,5 +64,12 @@ def test_segment_and_loss_limits(spark):
     assert sum(p.length for x in found.values() for p in x) == 300 * 9
 
 
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.range(3_000).selectExpr("id as doc_id", "'a few words' as text").coalesce(1)
+    found = sequences(pack(docs, limits=Limits(segments=4096)).collect())
+    lengths = [sum(p.length for p in pieces) for pieces in found.values()]
+    assert sum(lengths) == 3_000 * 4 and lengths.count(4096) == 2 and all(n & (n - 1) == 0 for n in lengths)
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 
 from tablescope.llm import warc
 from tablescope.llm.files import read_whole
@@ -34,6 +35,23 @@ def test_records_come_back_whole(spark):
         assert r.payload == (None if revisit else data)
 
 
+def test_repeated_ids_with_different_pages(spark):
+    rng = random.Random(6)
+    payloads = [letter * rng.choice([900, 1_500, 2_000]) for letter in "abcdefgh"]
+    rows = [(rng.choice([None, 1, 2, 3, 4, 5]), "u", rng.choice(payloads)) for _ in range(200)]
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5), work_path(spark, "test-archives"))
+    largest = {html: max((p for p, _, h in rows if h == html and p is not None), default=None) for _, _, html in rows}
+    want = []
+    for page, _, html in rows:
+        revisit = page is not None and len(html) >= 1_000 and page != largest[html]
+        want.append((page, hashlib.sha1(html.encode()).hexdigest(), *(("revisit", largest[html], None) if revisit else ("response", None, html.encode()))))
+    found = [(r.page_id, r.payload_digest, r.record_type, r.refers_to, r.payload) for r in warc.read_archives(index).collect()]
+    assert sorted(map(str, found)) == sorted(map(str, want))
+    heads = [gzip.decompress(warc.read_range(r.file, r.offset, r.length)).decode().split("\r\n") for r in index.collect()]
+    ids, named = ([line.split(": ")[1] for head in heads for line in head if line.startswith(name)] for name in ("WARC-Record-ID", "WARC-Refers-To"))
+    assert len(set(ids)) == len(rows) and set(named) <= set(ids)
+
+
 def test_a_selection_is_read_by_its_byte_ranges(spark):
     pages, _ = some_pages(spark)
     index = warc.write_archives(pages, work_path(spark, "test-archives"))
