@@ -11,44 +11,33 @@ from pyspark.sql import functions as F
 
 from tablescope.llm import near_dedup, packing, quality_classifier, quality_rules
 from tablescope.llm.corpus_jobs import HELD_OUT, trusted_documents
-from tablescope.llm.storage import saved
+from tablescope.llm.storage import saved, whole_row
 from tablescope.plans.tables import load
 
 
-#: Column with a number of its own for every row, whatever its doc_id.
-ROW = "_row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``ROW``, written once so that every reading gives the same numbers."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
-
-def _only(rows: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The numbered rows that ``accepted`` lists, without their numbers."""
-    return rows.join(accepted.select(ROW), ROW, "left_semi").drop(ROW)
-
-
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves, or read unlike trusted text."""
-    rows = _numbered(docs)
-    trusted = rows.join(trusted_documents(spark, folder), "doc_id", "left_semi").select(ROW)
-    return _only(rows, quality_rules.quality_rules(rows, trusted, ROW).where("kept"))
+    return quality_rules.quality_rules(docs, trusted_documents(spark, folder), with_row=True).where("kept").select("row.*")
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier takes for bad ones."""
-    rows = _numbered(docs)
-    model = quality_classifier.fit(rows, load(spark, folder, "labels").where(f"not {HELD_OUT}"))
-    return _only(rows, quality_classifier.score_quality(rows, model, id_column=ROW).where("predicted = 1"))
+    model = quality_classifier.fit(docs, load(spark, folder, "labels").where(f"not {HELD_OUT}"))
+    return quality_classifier.score_quality(docs, model, with_row=True).where("predicted = 1").select("row.*")
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of near copies: the one with the smallest doc_id, if any has one."""
-    rows = _numbered(docs)
-    groups = near_dedup.near_duplicates(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
-    return _only(rows, groups.groupBy("component_id").agg(first).select(f"first.{ROW}"))
+    """Keep one row of each group of near copies: the one with the smallest doc_id, if any has one.
+
+    Rows are numbered and written once, so that every reading gives the same numbers,
+    also for rows with null or repeated ids.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("number"), *whole_row(docs)), "numbered")
+    groups = near_dedup.near_duplicates(rows.select("number", "row.text"), "number").select("number", "component_id")
+    named = groups.join(rows.select("number", "row.doc_id"), "number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    first = named.groupBy("component_id").agg(F.min_by("number", order).alias("number"))
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
