@@ -18,8 +18,10 @@ from tablescope.operators import (
     clean,
     comparisons,
     customers,
+    exposure,
     features,
     iforest,
+    nearest,
     outliers,
     profile,
     questions,
@@ -466,6 +468,24 @@ def answer_latest_question(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Neighbours in time
+
+
+def ledger_match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase that each returned line goes back to."""
+    return nearest.match_returns(_ledger(spark, folder), "line_id", "customer_name", "product_line", "order_date", "amount", "is_return")
+
+
+def ledger_invoice_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """What each customer still owed when an invoice was placed."""
+    return exposure.invoice_exposure(_ledger(spark, folder), "line_id", "customer_name", "invoice_no", "order_date", "due_date", "amount")
+
+
+def ledger_fill_from_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing dates, regions and sales reps, filled from the nearest lines."""
+    return nearest.fill_from_neighbours(_ledger(spark, folder), "line_id", "loaded_at", ["order_date"], "customer_name", ["region_name", "sales_rep"])
+
+
 # Chart data
 
 
