@@ -18,6 +18,7 @@ from tablescope.operators import (
     clean,
     comparisons,
     customers,
+    experiments,
     exposure,
     features,
     iforest,
@@ -26,7 +27,9 @@ from tablescope.operators import (
     profile,
     questions,
     segments,
+    series,
     significance,
+    summaries,
     trends,
 )
 from tablescope.plans.tables import load
@@ -486,6 +489,37 @@ def ledger_fill_from_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.fill_from_neighbours(_ledger(spark, folder), "line_id", "loaded_at", ["order_date"], "customer_name", ["region_name", "sales_rep"])
 
 
+# Stored summaries, many series, experiments
+
+
+def ledger_period_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Write monthly summaries per region, and answer all periods from them."""
+    path = work_path(spark, "monthly-summaries") + "/months"
+    summaries.add_summaries(summaries.monthly_summaries(_ledger(spark, folder), "line_id", "region_name", "customer_name", "order_date", "amount"), path)
+    return summaries.answer_periods(spark, path, "region_name")
+
+
+_SEGMENTS = ["region_name", "product_line"]
+
+
+def ledger_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which revenue per region and product line moved to a new level."""
+    return series.change_points(series.monthly_series(_ledger(spark, folder), "line_id", _SEGMENTS, "order_date", "amount"), _SEGMENTS)
+
+
+def ledger_leading_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Which regions and product lines move before others."""
+    monthly = series.monthly_series(_ledger(spark, folder), "line_id", _SEGMENTS, "order_date", "amount")
+    return series.leading_series(monthly, _SEGMENTS, ["leader_region", "leader_product", "follower_region", "follower_product"])
+
+
+def ledger_channel_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Online against Store, with intervals over customers."""
+    return experiments.compare_groups_by_customer(
+        _ledger(spark, folder), "line_id", "customer_name", "channel", ("Online", "Store"), "amount", "profit", "is_return"
+    )
+
+
 # Chart data
 
 
