@@ -499,6 +499,16 @@ def ledger_period_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.answer_periods(spark, path, "region_name")
 
 
+def ledger_training_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot slots and target means of every ledger line. The slot table is saved beside them."""
+    lines = _ledger(spark, folder).dropDuplicates(["line_id"])
+    columns = ["customer_name", "sales_rep", "product_line", "region_name", "channel"]
+    means = {"customer_name": "customer_mean", "sales_rep": "rep_mean", "product_line": "product_mean"}
+    path = work_path(spark, "feature-slots") + "/slots"
+    features.value_slots(lines, "line_id", columns, "amount").write.parquet(path)
+    return features.encode_for_training(lines, spark.read.parquet(path), "line_id", columns, means, "amount")
+
+
 _SEGMENTS = ["region_name", "product_line"]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import q
-from tablescope.sources.csv import FILE_COLUMN, by_name, cast_text, fits, merge_headers, null_tokens, parse_header
+from tablescope.sources.csv import BYTE_ORDER_MARK, FILE_COLUMN, by_name, cast_text, fits, merge_headers, null_tokens, parse_header
 
 LINE, NUMBER = "_line", "_number"
 
@@ -56,3 +56,30 @@ def validate_lines(lines: DataFrame, file: str, number: str, line: str, types: M
         bad.alias("bad_columns"),
         (bad == "").alias("accepted"),
     )
+
+
+#: A field with the comma before it: quoted, with doubled quotes for one, or plain.
+_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+
+
+def _fields(line: Column) -> Column:
+    """All fields of a CSV line, however many, unquoted."""
+    quoted = lambda field: F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"')
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.transform(fields, lambda field: F.when(field.startswith('"'), quoted(field)).otherwise(field))
+
+
+def field_count_report(lines: DataFrame, file: str, number: str, line: str) -> DataFrame:
+    """The data lines of CSV files that have more or fewer fields than their file's header.
+
+    A table has no place for surplus fields, and fills missing ones with nulls; this tells
+    where. ``lines`` is as for ``validate_lines``. One row per such line: n_expected and
+    n_found fields, and surplus, the fields beyond the header's as text, as they are.
+    """
+    bare = F.regexp_replace(F.ltrim(q(line), F.lit(BYTE_ORDER_MARK)), r"\r\z", "")
+    given = lines.select(q(file).alias(file), q(number).alias(number), bare.alias(LINE))
+    expected = given.where(q(number) == 1).select(q(file), F.size(_fields(F.col(LINE))).alias("n_expected"))
+    data = given.where((q(number) > 1) & (F.trim(LINE) != "")).select(file, number, _fields(F.col(LINE)).alias("_fields"))
+    found = data.join(expected, file).where(F.size("_fields") != F.col("n_expected"))
+    surplus = F.filter("_fields", lambda _, i: i >= F.col("n_expected"))
+    return found.select(file, number, "n_expected", F.size("_fields").alias("n_found"), surplus.alias("surplus"))
