@@ -13,7 +13,7 @@ stored, compared between runs or rendered.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,8 +81,25 @@ def findings(df: DataFrame, stage: str, step: str, subject: str | None = None) -
     ).select("stage", "step", "subject", "cell.measure", "cell.value", "cell.label")
 
 
-def _skipped(spark: SparkSession, stage: str, step: str, why: str) -> DataFrame:
-    return spark.createDataFrame([(stage, step, None, "skipped", None, why)], FINDINGS_SCHEMA)
+_METRICS, _GROUPS, _MONTHS = "no metric columns", "no metric with a dimension", "no metric with a date"
+#: Steps that a table may lack the columns for, and what is then missing.
+OPTIONAL_STEPS = {
+    "features": {"feature_profile": "no metric, dimension or date"},
+    "insight": {
+        "metric_totals": _METRICS,
+        **dict.fromkeys(["dimension_performers", "concentration", "segment_performance", "segment_extremes", "segment_pareto", "anomalies_iqr"], _GROUPS),
+        **dict.fromkeys(["monthly_series", "overall_growth", "seasonality", "rolling_anomalies"], _MONTHS),
+    },
+    "testing": {"pearson": "no two numeric columns that vary together", "t_test or anova": _GROUPS},
+    "dashboard": {"kpi": _METRICS, **dict.fromkeys(["top_categories", "share", "executive_summary"], _GROUPS)},
+}
+
+
+def _skipped(spark: SparkSession, stage: str, done: Collection[str]) -> DataFrame | None:
+    """A row for each optional step of the stage that has no result, with the reason."""
+    absent = {step: why for step, why in OPTIONAL_STEPS.get(stage, {}).items() if not set(step.split(" or ")) & set(done)}
+    rows = [(stage, step, None, "skipped", None, why) for step, why in absent.items()]
+    return spark.createDataFrame(rows, FINDINGS_SCHEMA) if rows else None
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -206,13 +223,17 @@ _SUBJECTS = {
 
 
 def stage_findings(spark: SparkSession, stage: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """All tables of one stage as findings rows (row-level tables excluded)."""
+    """All tables of one stage as findings rows (row-level tables excluded).
+
+    Steps that the table has no columns for are listed as skipped, with the reason.
+    """
     parts = [
         findings(t, stage, name, _SUBJECTS.get(name))
         for name, t in tables.items()
         if name != "features"
     ]
-    return _union(parts) if parts else _skipped(spark, stage, "all", "no applicable columns")
+    skipped = _skipped(spark, stage, tables)
+    return _union(parts + ([skipped] if skipped is not None else []))
 
 
 def save_table(df: DataFrame, name: str) -> DataFrame:

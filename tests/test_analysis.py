@@ -6,7 +6,7 @@ import datetime
 import random
 
 from tablescope.operators.segments import dimension_columns
-from tablescope.plans.analysis import analyze, choose_roles
+from tablescope.plans.analysis import analyze, choose_roles, dashboard_stage, insight_stage, stage_findings
 
 
 def sales_table(spark):
@@ -41,3 +41,14 @@ def test_analyze_runs_every_stage(spark):
     assert (summary.n_rows, summary.duplicate_rows) == (1520, 20)
     assert "amount_log" in tables["features"].columns
     assert tables["anova"].first().status == "ok"
+
+
+def test_absent_steps_are_listed_as_skipped(spark):
+    # Made-up rows without a date; then without a number too.
+    undated = spark.createDataFrame([(f"g{i % 3}", float(i)) for i in range(40)], "region string, amount double")
+    skipped = lambda stage, tables: {r.step: r.label for r in stage_findings(spark, stage, tables).where("measure = 'skipped'").collect()}
+    assert set(skipped("insight", insight_stage(undated, choose_roles(undated)))) == {"monthly_series", "overall_growth", "seasonality", "rolling_anomalies"}
+    text = undated.select("region")
+    assert set(skipped("dashboard", dashboard_stage(text, choose_roles(text)))) == {"kpi", "top_categories", "share", "executive_summary"}
+    assert skipped("testing", {"anova": undated}) == {"pearson": "no two numeric columns that vary together"}
+    assert set(skipped("features", {})) == {"feature_profile"}

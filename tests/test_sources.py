@@ -176,3 +176,10 @@ def test_router_refuses_unknown_suffixes(spark):
     root = tempfile.mkdtemp(prefix="tablescope-src-")
     spark.range(5).write.parquet(os.path.join(root, "t.parquet"))
     assert read_source(spark, os.path.join(root, "t.parquet")).agg(F.sum("id")).first()[0] == 10
+
+
+def test_a_number_with_a_line_break_is_text(spark):
+    from tablescope.sources.csv import infer_types
+
+    df = spark.createDataFrame([("12\n", "1.5\n", "3"), ("4", "2", "4")], "a string, b string, c string")
+    assert infer_types(df) == {"a": "string", "b": "string", "c": "long"}
