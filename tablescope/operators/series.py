@@ -1,4 +1,4 @@
-"""Many monthly series side by side: changes of level, and which series lead others.
+"""Many monthly series side by side: changes of level, forecasts, and which series lead others.
 
 A series is the total of a measure per month for one combination of segments, over all
 months of the table. Each is a short array, so a row holds a whole series and any number
@@ -23,6 +23,8 @@ LEAST_MONTHS = 3
 LAGS, LEAST_COMPARED = 6, 12
 #: Costs and correlations that differ by no more are equal.
 EQUAL = 1e-9
+#: Months of a season, and of a forecast.
+YEAR = 12
 #: Series that are compared with as many others at a time.
 BLOCK = 256
 
@@ -109,6 +111,45 @@ def change_points(series: DataFrame, segments: Sequence[str]) -> DataFrame:
     )
 
 
+def continued(values: np.ndarray, first: int, months: int) -> np.ndarray:
+    """The next ``months`` values: a line over time plus a constant per month of the year, by least squares.
+
+    first: the number of the first month, so that months of the year are told apart.
+    """
+    at = np.arange(len(values) + months)
+    # Centred time keeps the line and the constants well apart.
+    design = np.column_stack([at - len(values) / 2, ((first + at) % 12)[:, None] == np.arange(12)]).astype(float)
+    fit = np.linalg.lstsq(design[: len(values)], values, rcond=None)[0]
+    return design[len(values) :] @ fit
+
+
+def _forecasts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found, errors = [], []
+        for first, series in zip(*(c.to_pylist() for c in batch.columns[-2:])):
+            values = np.array(series, float)
+            found.append(continued(values, first, YEAR) if len(values) >= 2 * YEAR else np.empty(0))
+            enough = len(values) >= 3 * YEAR
+            errors.append(float(np.abs(continued(values[:-YEAR], first, YEAR) - values[-YEAR:]).mean()) if enough else None)
+        columns = [*batch.columns[:-2], pa.array([f + len(v) for f, v in zip(*(c.to_pylist() for c in batch.columns[-2:]))], pa.int64())]
+        names = [*batch.schema.names[:-2], "next", "forecasts", "backtest_error"]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.float64())), pa.array(errors, pa.float64())], names=names)
+
+
+def forecast_year(series: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """The next twelve months of each series from its trend and season; see ``continued``.
+
+    series: from ``monthly_series``. One row per month: forecast, and backtest_error, the
+    mean absolute error when the last twelve months are forecast from those before. Series
+    of under two years have no forecast, those of under three no error.
+    """
+    rows = series.select(*segments, "first", "values")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])
+    found = rows.mapInArrow(_forecasts, kinds + ", next long, forecasts array<double>, backtest_error double")
+    months = found.select(*segments, "next", "backtest_error", F.posexplode("forecasts").alias("ahead", "forecast"))
+    return months.select(*segments, month_start(F.col("next") + F.col("ahead")).alias("month"), "forecast", "backtest_error")
+
+
 def lagged_correlations(leaders: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lag and correlation of greatest size for each leader (row) and follower (column); lag 0 means none."""
     lags, best = np.zeros((len(leaders), len(followers)), int), np.full((len(leaders), len(followers)), np.nan)

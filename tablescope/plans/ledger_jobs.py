@@ -517,6 +517,11 @@ def ledger_change_points(spark: SparkSession, folder: str) -> DataFrame:
     return series.change_points(series.monthly_series(_ledger(spark, folder), "line_id", _SEGMENTS, "order_date", "amount"), _SEGMENTS)
 
 
+def ledger_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each product line in the next twelve months."""
+    return series.forecast_year(series.monthly_series(_ledger(spark, folder), "line_id", ["product_line"], "order_date", "amount"), ["product_line"])
+
+
 def ledger_leading_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Which regions and product lines move before others."""
     monthly = series.monthly_series(_ledger(spark, folder), "line_id", _SEGMENTS, "order_date", "amount")

@@ -42,6 +42,33 @@ def test_change_points_are_the_cheapest_of_all():
     assert series.segment_starts(np.repeat([1.0, 5.0, 2.0], [50, 70, 30])) == [0, 50, 120]
 
 
+def test_forecasts_continue_trend_and_season(spark):
+    season = [0, 5, 9, 2, 1, 0, 3, 8, 7, 4, 2, 6]
+    true = lambda m: 100 + 2.5 * m + season[m % 12]
+    rng = random.Random(6)
+    rows = [("exact", 3, [float(true(m)) for m in range(3, 43)]), ("short", 0, [1.0] * 23), ("two years", 0, [float(true(m)) for m in range(24)])]
+    rows.append(("noisy", 3, [rng.random() * 50 for _ in range(40)]))
+    df = spark.createDataFrame([(a, 24_000 + first, values) for a, first, values in rows], "name string, first int, values array<double>")
+    found = defaultdict(dict)
+    for r in series.forecast_year(df, ["name"]).collect():
+        found[r["name"]][r.month.year * 12 + r.month.month - 1 - 24_000] = (r.forecast, r.backtest_error)
+    assert found.keys() == {"exact", "two years", "noisy"} and all(len(x) == 12 for x in found.values())
+    assert all(value == pytest.approx(true(m)) and error == pytest.approx(0, abs=1e-6) for m, (value, error) in found["exact"].items())
+    assert all(value == pytest.approx(true(m)) and error is None for m, (value, error) in found["two years"].items())
+
+    # With one constant per month, the slope is that of the values less the mean of their month of the year.
+    def by_hand(values, first, month):
+        months = np.arange(first, first + len(values))
+        less_mean = lambda x: x - np.array([x[months % 12 == m % 12].mean() for m in months])
+        t, v = less_mean(months.astype(float)), less_mean(values)
+        slope, same = (t * v).sum() / (t * t).sum(), months % 12 == month % 12
+        return values[same].mean() + slope * (month - months[same].mean())
+
+    values = np.array(rows[3][2])
+    error = np.mean([abs(by_hand(values[:-12], 3, m) - values[m - 3]) for m in range(31, 43)])
+    assert found["noisy"] == {m: (pytest.approx(by_hand(values, 3, m)), pytest.approx(error)) for m in range(43, 55)}
+
+
 def test_leading_series_and_their_lags(spark, monkeypatch):
     monkeypatch.setattr(series, "BLOCK", 3)
     rng = random.Random(2)
