@@ -434,9 +434,9 @@ def imputation_advice(df: DataFrame, drop_above_pct: float = 50.0) -> DataFrame:
     return counts.orderBy("position").select("column_name", "missing_count", pct.alias("missing_pct"), advice.alias("advice"))
 
 
-def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """Per string column: HyperLogLog++ distinct count (relative standard
-    deviation ``rsd``, so a 5% error bound is two and a half deviations away;
+    deviation ``rsd``, so a 5% error bound is five deviations away;
     a smaller ``rsd`` tightens it at the cost of a larger sketch per column)
     and the exact number of present values."""
     cols = list(columns) if columns is not None else string_columns(df)
@@ -456,10 +456,6 @@ def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None,
     return inline_rows(df.agg(*aggs), rows)
 
 
-def positions(df: DataFrame) -> dict[str, int]:
-    return {f.name: i for i, f in enumerate(df.schema.fields, start=1)}
-
-
 __all__ = [
     "source_summary",
     "column_roles",
