@@ -17,20 +17,31 @@ LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary legend
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>",
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>\"']*+)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>",
     re.I | re.S,
 )
-_TAG = re.compile(r"<(/?)([a-z][^\s/>]*)(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+>", re.I)
+_TAG = re.compile(rf"<(?!/?(?:{RAW})\b)(/?)([a-z][^\s/>\"']*+)(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+>", re.I)
+#: What decides where a tag ends: starts of tags and declarations, quotes and closing brackets.
+_MARK = re.compile(rf"[<\"'>](?:(?<!<)|(?=[!?](?!--)|/?[a-z])(?!(?:{RAW})\b))", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _PART = re.compile(r"[a-z]+")
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element that holds blocks, with its names and the element around it."""
+
+    tag: str
+    names: tuple[str, ...]
+    parent: Element | None
+
+
+@dataclass(slots=True)
 class Block:
-    """Text between two borders, with the names of the elements around it."""
+    """Text between two borders, with the innermost element around it and its own names."""
 
     text: str
-    path: tuple[str, ...]
+    inside: Element | None
     leaf: tuple[str, ...]
     linked: float
 
@@ -44,6 +55,29 @@ def _names(tag: str, rest: str) -> tuple[str, ...]:
     return tuple(found)
 
 
+def _escape_unfinished(page: str) -> str:
+    """The page with ``&lt;`` for the start of every tag that never ends, which makes it text.
+
+    Found in one pass from the end. Looking for the end of each such tag by itself would
+    read the rest of the page every time.
+    """
+    marks = [(match.start(), match[0]) for match in _MARK.finditer(page)]
+    last = page.rfind(">")
+    ends, behind = False, {'"': False, "'": False}  # does a tag end that is open here, or behind the next such quote?
+    unfinished = []
+    for at, mark in reversed(marks):
+        if mark == ">":
+            ends = True
+        elif mark != "<":
+            ends, behind[mark] = behind[mark], ends
+        elif at > last if page[at + 1] in "!?" else not ends:
+            unfinished.append(at)
+    if not unfinished:
+        return page
+    starts = [*reversed(unfinished), len(page)]
+    return page[: starts[0]] + "".join("&lt;" + page[a + 1 : b] for a, b in zip(starts, starts[1:]))
+
+
 def _hidden_end(page: str, tag: str, at: int) -> int:
     """Where a hidden element ends whose content starts at ``at``.
 
@@ -71,10 +105,12 @@ def blocks(page: str) -> list[Block]:
     """All text blocks of a page in order, references decoded and white space made single.
 
     Tags that belong inside a line, such as links and line breaks, do not end a block.
-    Elements left open or closed twice are tolerated.
+    Elements left open or closed twice are tolerated; a tag that never ends is text.
     """
+    page = _escape_unfinished(page)
     found: list[Block] = []
-    open_elements: list[tuple[str, tuple[str, ...]]] = []
+    inside: Element | None = None
+    still_open: Counter[str] = Counter()
     leaf: tuple[str, ...] = ()
     pieces: list[str] = []
     in_link, linked, at = False, 0, 0
@@ -83,8 +119,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            path = tuple(name for _, names in open_elements for name in names)
-            found.append(Block(text, path, leaf, min(1.0, linked / len(text))))
+            found.append(Block(text, inside, leaf, min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
@@ -108,10 +143,13 @@ def blocks(page: str) -> list[Block]:
             end_block()
             leaf, in_link = (), False
             if not match["end"]:
-                open_elements.append((tag, _names(tag, match["rest"])))
-            elif any(name == tag for name, _ in open_elements):
-                while open_elements.pop()[0] != tag:
-                    pass
+                inside = Element(tag, _names(tag, match["rest"]), inside)
+                still_open[tag] += 1
+            elif still_open[tag]:
+                closed = ""
+                while closed != tag:
+                    closed, inside = inside.tag, inside.parent
+                    still_open[closed] -= 1
     pieces.append(page[at:])
     end_block()
     return found

@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.html_blocks import Block, blocks, invented_page
+from tablescope.llm.html_blocks import Block, Element, blocks, invented_page
 
 #: Sizes of the hashed element and word vectors, of further figures, and of each direction's state.
 ELEMENTS, WORDS, FIGURES, STATE = 160, 16, 6, 16
 SIZE = 2 * ELEMENTS + WORDS + FIGURES
 TRAINING_PAGES, BATCH_PAGES, EPOCHS = 2500, 30, 6
-#: Blocks, counted with padding, that are labelled at a time.
-LABELLED = 20_000
+#: Blocks, counted with padding, that are labelled at a time, and blocks of one page turned into vectors at a time.
+LABELLED, VECTORS = 20_000, 5_000
 
 
 @lru_cache(maxsize=20_000)
@@ -39,16 +39,30 @@ def _elements(names: tuple[str, ...]) -> np.ndarray:
     return vector
 
 
-def vectors(page: list[Block]) -> np.ndarray:
-    """One row per block."""
-    out = np.zeros((len(page), SIZE), np.float32)
-    for i, block in enumerate(page):
-        out[i, :ELEMENTS] = _elements(block.path)
+def _around(element: Element | None, known: dict[Element | None, np.ndarray]) -> np.ndarray:
+    """The sum of the vectors of an element and all around it; ``known`` remembers the sums."""
+    new = []
+    while element not in known:
+        new.append(element)
+        element = element.parent
+    total = known[element]
+    for element in reversed(new):
+        total = known[element] = total + _elements(element.names)
+    return total
+
+
+def vectors(page: list[Block], start: int = 0, end: int | None = None) -> np.ndarray:
+    """One row per block, for the blocks from ``start`` to before ``end``."""
+    chosen = page[start:end]
+    out = np.zeros((len(chosen), SIZE), np.float32)
+    known: dict[Element | None, np.ndarray] = {None: np.zeros(ELEMENTS, np.float32)}
+    for i, block in enumerate(chosen):
+        out[i, :ELEMENTS] = _around(block.inside, known)
         out[i, ELEMENTS : 2 * ELEMENTS] = _elements(block.leaf)
         words = [zlib.crc32(word) % WORDS for word in block.text.lower().encode().split()]
         out[i, 2 * ELEMENTS : 2 * ELEMENTS + WORDS] = np.bincount(words, minlength=WORDS) / len(words)
         size = len(block.text)
-        out[i, -FIGURES:] = (np.log1p(size) / 5, block.linked, block.text[-1] in ".!?", size > 80, i / len(page), 1)
+        out[i, -FIGURES:] = (np.log1p(size) / 5, block.linked, block.text[-1] in ".!?", size > 80, (start + i) / len(page), 1)
     return out
 
 
@@ -59,10 +73,16 @@ class Lstm:
         self.weights = (rng.normal(0, 1, (SIZE + STATE, 4 * STATE)) / np.sqrt(SIZE)).astype(np.float32)
         self.weights[SIZE - 1, STATE : 2 * STATE] += 1  # begins by remembering
 
-    def forward(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        """States after each step; a padded step leaves the state as it was."""
-        steps, pages, _ = x.shape
-        given = x @ self.weights[:SIZE]
+    def given(self, x: np.ndarray) -> np.ndarray:
+        """What the blocks' vectors alone add to the gates."""
+        return x @ self.weights[:SIZE]
+
+    def forward(self, given: np.ndarray, mask: np.ndarray, keep: bool = False) -> np.ndarray:
+        """States after each step; a padded step leaves the state as it was.
+
+        With ``keep``, all that ``backward`` needs of each step is remembered.
+        """
+        steps, pages, _ = given.shape
         h = c = np.zeros((pages, STATE), np.float32)
         states, self.kept = np.zeros((steps, pages, STATE), np.float32), []
         for t in range(steps):
@@ -72,7 +92,8 @@ class Lstm:
             g = np.tanh(gates[:, 3 * STATE :])
             new = f * c + i * g
             out = np.tanh(new)
-            self.kept.append((h, c, i, f, o, g, out))
+            if keep:
+                self.kept.append((h, c, i, f, o, g, out))
             c, h = np.where(mask[t], new, c), np.where(mask[t], o * out, h)
             states[t] = h
         return states
@@ -109,8 +130,10 @@ class Labeller:
         self.ahead, self.behind = Lstm(rng), Lstm(rng)
         self.layer = rng.normal(0, 0.3, 2 * STATE + 1).astype(np.float32)
 
-    def _run(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        states = np.concatenate([self.ahead.forward(x, mask), self.behind.forward(x[::-1], mask[::-1])[::-1], np.ones((*x.shape[:2], 1), np.float32)], axis=2)
+    def _run(self, ahead: np.ndarray, behind: np.ndarray, mask: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """States and decisions, from what each direction is given for the blocks in page order."""
+        both = [self.ahead.forward(ahead, mask, keep), self.behind.forward(behind[::-1], mask[::-1], keep)[::-1]]
+        states = np.concatenate([*both, np.ones((*mask.shape[:2], 1), np.float32)], axis=2)
         return states, 1 / (1 + np.exp(-np.clip(states @ self.layer, -30, 30)))
 
     def train(self, pages: list[np.ndarray], wanted: list[list[bool]], seed: int = 1) -> None:
@@ -123,7 +146,7 @@ class Labeller:
         for _ in range(EPOCHS):
             for b in rng.permutation(len(batches)):
                 x, mask = _padded([pages[i] for i in batches[b]])
-                states, found = self._run(x, mask)
+                states, found = self._run(self.ahead.given(x), self.behind.given(x), mask, keep=True)
                 target = np.zeros_like(found)
                 for k, i in enumerate(batches[b]):
                     target[: len(wanted[i]), k] = wanted[i]
@@ -141,9 +164,20 @@ class Labeller:
                     s += 0.01 * (g**2 - s)
                     w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
 
-    def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """For each page, whether each block is main text; each page needs a block at least."""
-        _, found = self._run(*_padded(pages))
+    def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        """For each page, whether each block is main text; each page needs a block at least.
+
+        Blocks become vectors a few thousand at a time, so long pages need little memory.
+        """
+        shape = max(map(len, pages)), len(pages)
+        ahead, behind = (np.zeros((*shape, 4 * STATE), np.float32) for _ in range(2))
+        mask = np.zeros((*shape, 1), bool)
+        for i, page in enumerate(pages):
+            mask[: len(page), i] = True
+            for at in range(0, len(page), VECTORS):
+                x = vectors(page, at, at + VECTORS)
+                ahead[at : at + len(x), i], behind[at : at + len(x), i] = self.ahead.given(x), self.behind.given(x)
+        _, found = self._run(ahead, behind, mask)
         return [found[: len(page), i] > 0.5 for i, page in enumerate(pages)]
 
 
@@ -167,7 +201,7 @@ def main_texts(pages: list[str], labeller: Labeller) -> list[str]:
         while end < len(order) and (end + 1 - start) * len(split[order[end]]) <= LABELLED:
             end += 1
         group = order[start:end]
-        for i, chosen in zip(group, labeller.label([vectors(split[i]) for i in group])):
+        for i, chosen in zip(group, labeller.label([split[i] for i in group])):
             texts[i] = "\n\n".join(block.text for block, main in zip(split[i], chosen) if main)
         start = end
     return texts

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
+from tablescope.llm import html_text
 from tablescope.llm.html_blocks import blocks, invented_page
 from tablescope.llm.html_text import ELEMENTS, WORDS, extract_main_text, main_texts, trained_labeller, vectors
 
@@ -39,6 +41,24 @@ def test_hidden_elements_without_end_tag_hide_no_later_text():
     assert texts("<p>One.</p><script>var a = '<p>no</p>'") == ["One."]
 
 
+def test_tags_that_never_end_are_text_and_cost_no_more_than_others():
+    texts = lambda page: [block.text for block in blocks(page)]
+    assert texts('<p>One <a href="x>two</a></p><p>three') == ['One <a href="x>two', "three"]
+    assert texts("<p>a <b and c") == ["a <b and c"] and texts("<p>a<!b") == ["a<!b"]
+    assert texts('<p title="1 > 0">One</p><div data-x=\'<p "\'>two</div>') == ["One", "two"]
+    for unit in ('<a href="x', "<!x ", "<a ", '<svg><a "', "<p a='\"", '<script a="', "</section><div>"):
+        started = time.process_time()
+        blocks(unit * (500_000 // len(unit)))
+        assert time.process_time() - started < 10, unit
+
+
+def test_long_pages_are_labelled_as_in_one_piece(monkeypatch):
+    page = "<article><h1>A title</h1>" + "<p>Some text of this story, which goes on.</p>" * 300 + "</article><footer>The end</footer>"
+    whole = main_texts([page], trained_labeller())
+    monkeypatch.setattr(html_text, "VECTORS", 7)
+    assert main_texts([page], trained_labeller()) == whole and whole[0].count("story") == 300
+
+
 def test_all_words_of_a_block_count():
     page = "".join(f"<p>{'word ' * 100}{end}</p>" for end in ("one", "two", "six", "ten"))
     words = vectors(blocks(page))[:, 2 * ELEMENTS : 2 * ELEMENTS + WORDS]
@@ -57,5 +77,5 @@ def test_unseen_layouts_are_labelled_well():
     rng, right = random.Random(123), []
     for _ in range(300):
         page, wanted = invented_page(rng)
-        right.append(np.mean(trained_labeller().label([vectors(blocks(page))])[0] == np.array(wanted)))
+        right.append(np.mean(trained_labeller().label([blocks(page)])[0] == np.array(wanted)))
     assert np.mean(right) > 0.98
