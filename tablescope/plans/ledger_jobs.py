@@ -22,6 +22,7 @@ from tablescope.operators import (
     exposure,
     features,
     iforest,
+    lifetime,
     nearest,
     outliers,
     profile,
@@ -288,6 +289,11 @@ def ledger_customer_values(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_values(_ledger(spark, folder), "line_id", "customer_name", "order_date", "amount", "invoice_no")
 
 
+def ledger_lifetime_values(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every customer still buys, and what they will spend in the next year."""
+    return lifetime.lifetime_values(_ledger(spark, folder), "line_id", "customer_name", "order_date", "amount")
+
+
 def ledger_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many first buyers of a product line buy it again in later months."""
     return customers.cohort_retention(_ledger(spark, folder), "customer_name", "product_line", "order_date")
