@@ -8,8 +8,8 @@ sees at most ``pool`` values per column whatever the table size.
 Scoring: with a single column every tree cuts the number line at its split
 points, so the whole forest is a step function of the value. Between two
 consecutive split points of all trees the score is constant. Values are
-counted per interval with a binary search (numpy on Arrow batches), and a
-flag rule compiles to a handful of JVM range predicates.
+counted per interval with a binary search (numpy on Arrow batches). A flag rule
+is the list of split points at which the flag changes, searched by a column expression.
 """
 
 from __future__ import annotations
@@ -54,21 +54,9 @@ class StepForest:
     def score(self, x: np.ndarray) -> np.ndarray:
         return self.scores[self.interval(x)]
 
-    def ranges_where(self, keep: np.ndarray) -> list[tuple[float | None, float | None]]:
-        """Merged value ranges [lo, hi) of the intervals where ``keep`` holds;
-        None stands for an open end."""
-        out, start = [], None
-        n = len(self.scores)
-        for i in range(n + 1):
-            on = i < n and bool(keep[i])
-            if on and start is None:
-                start = i
-            if not on and start is not None:
-                lo = None if start == 0 else float(self.splits[start - 1])
-                hi = None if i == n else float(self.splits[i - 1])
-                out.append((lo, hi))
-                start = None
-        return out
+    def turns(self, keep: np.ndarray) -> np.ndarray:
+        """The split points at which ``keep``, one entry per interval, changes."""
+        return self.splits[keep[1:] != keep[:-1]]
 
 
 def _grow(values: np.ndarray, depth: int, limit: int, rng: np.random.Generator):
@@ -167,16 +155,14 @@ def interval_counts(df: DataFrame, forests: dict[str, StepForest]) -> DataFrame:
     )
 
 
-def _in_ranges(x: Column, ranges: list[tuple[float | None, float | None]]) -> Column:
-    cond = F.lit(False)
-    for lo, hi in ranges:
-        part = F.lit(True)
-        if lo is not None:
-            part = part & (x >= F.lit(lo))
-        if hi is not None:
-            part = part & (x < F.lit(hi))
-        cond = cond | part
-    return cond
+def _count_upto(x: Column, points: np.ndarray) -> Column:
+    """How many of the sorted ``points`` are at most x, by binary search as a column expression."""
+    if not len(points):
+        return F.lit(0)
+    # One text literal, which the optimizer turns into an array once.
+    listed = F.split(F.lit(",".join(map(repr, points.tolist()))), ",").cast("array<double>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(1, len(points).bit_length())))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step - 1) <= x, at + step).otherwise(at))
 
 
 def _weighted_percentile(values: np.ndarray, weights: np.ndarray, p: float) -> float:
@@ -248,7 +234,6 @@ def flag_anomalies_iforest(
     max_samples: int = 256,
     pool: int = 25600,
     seed: int = 42,
-    max_ranges: int = 256,
 ) -> DataFrame:
     """Every row plus ``is_anomaly``: the forest score of the value exceeds
     ``threshold``. Equal values always get the same flag; missing values and
@@ -260,18 +245,8 @@ def flag_anomalies_iforest(
         return df.withColumn("is_anomaly", F.lit(False))
     forest = fit_forest(sample_pools(df, [column], {column: n}, pool, seed)[column], n_trees, max_samples, seed)
     keep = forest.scores > threshold
-    ranges = forest.ranges_where(keep)
-    if len(ranges) <= max_ranges:
-        flag = _in_ranges(x, ranges)
-    else:
-        flagged = keep.astype(np.int8)
-        cuts = forest.splits
-
-        @F.pandas_udf(T.BooleanType())
-        def lookup(v: pd.Series) -> pd.Series:
-            return pd.Series(flagged[np.searchsorted(cuts, v.to_numpy(), side="right")] == 1)
-
-        flag = lookup(x)
+    turned = _count_upto(x, forest.turns(keep)) % 2 == 1
+    flag = turned != F.lit(bool(keep[0]))
     return df.withColumn("is_anomaly", F.coalesce(F.when(x.isNotNull(), flag), F.lit(False)))
 
 

@@ -73,16 +73,28 @@ def source_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_texts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row with the map ``n`` from a column's place in ``columns`` to its number of distinct texts.
+
+    Texts longer than a digest are told apart by their digests, so no long text is shuffled.
+    """
+    short = lambda c: F.when(F.length(c) < 64, c).otherwise(F.sha2(c.cast("binary"), 256))
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), short(q(c)).alias("v")) for i, c in enumerate(columns)])
+    distinct = df.select(F.inline(cells)).where("v is not null").distinct()
+    counts = distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("n"))
+
+
 def column_roles(df: DataFrame) -> DataFrame:
     """Per column: type class, exact distinct count of strings, and the key,
     metric-hint, metric, dimension and time flags guessed from name and type."""
     strings = string_columns(df)
-    counts = df.agg(*[F.count_distinct(q(c)).alias(f"d{i}") for i, c in enumerate(strings)]) if strings else None
+    counts = _distinct_texts(df, strings) if strings else None
     rows = []
     for pos, f in enumerate(df.schema.fields, start=1):
         cls = type_class(f.dataType)
         if cls == STRING:
-            n_distinct = F.col(f"d{strings.index(f.name)}").cast("long")
+            n_distinct = F.coalesce(F.try_element_at("n", F.lit(strings.index(f.name))), F.lit(0).cast("long"))
             is_dim = n_distinct < DIMENSION_MAX_DISTINCT
         else:
             n_distinct = F.lit(None).cast("long")

@@ -6,11 +6,12 @@ import math
 import random
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
 from tablescope.functions.ranking import running_totals
-from tablescope.operators import iforest, significance
+from tablescope.operators import iforest, profile, significance
 
 
 def test_running_totals_match_a_sorted_cumulative_sum(spark):
@@ -98,6 +99,34 @@ def test_forest_is_a_step_function_of_the_value(spark):
     assert forest.score(np.array([3.5]))[0] > forest.score(np.array([0.0]))[0]
 
 
+@pytest.mark.parametrize("share", [0.5, 0.9, 0.999])
+def test_flags_follow_the_scores_of_all_values(spark, share):
+    """Also where the flag changes at hundreds of split points, and on the split points themselves."""
+    rng = np.random.default_rng(6)
+    values = np.concatenate([rng.normal(0, 1, 3000), rng.normal(9, 3, 500)])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "x double")
+    pool = iforest.sample_pools(df, ["x"], {"x": len(values)}, 25600, 42)["x"]
+    forest = iforest.fit_forest(pool)
+    cut = float(np.quantile(forest.scores, share))
+    got = iforest.flag_anomalies_iforest(df, "x", threshold=cut).where("x is not null and not isnan(x)").toPandas()
+    assert (got.is_anomaly.to_numpy() == (forest.score(got.x.to_numpy()) > cut)).all() and got.is_anomaly.any()
+    points = forest.turns(forest.scores > cut)
+    asked = spark.createDataFrame([(float(v),) for v in [*points, *np.nextafter(points, -np.inf)]], "x double")
+    counted = asked.select("x", iforest._count_upto(asked.x, points).alias("n")).toPandas()
+    assert (counted.n.to_numpy() == np.searchsorted(points, counted.x.to_numpy(), side="right")).all()
+
+
+def test_a_constant_column_has_one_flag(spark):
+    df = spark.createDataFrame([(7.0,)] * 60, "x double")
+    assert iforest.flag_anomalies_iforest(df, "x").select("is_anomaly").distinct().count() == 1
+
+
+def test_distinct_texts_of_any_length_are_counted(spark):
+    rows = [("a", "x" * 63 + e, None) for e in ("", "1", "2", "1", "12", "é")] + [("A", "x" * 64, None), ("a ", None, None)]
+    roles = profile.column_roles(spark.createDataFrame(rows, "`a.b` string, n string, empty string"))
+    assert [(r.column_name, r.n_distinct) for r in roles.orderBy("position").collect()] == [("a.b", 3), ("n", 6), ("empty", 0)]
+
+
 def test_few_values_are_never_flagged(spark):
     df = spark.createDataFrame([(float(v),) for v in range(20)] + [(None,)], "x double")
     assert iforest.flag_anomalies_iforest(df, "x").where("is_anomaly").count() == 0
