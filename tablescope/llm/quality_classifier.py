@@ -92,11 +92,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     """Train on labelled documents, ``TRAINING_ROWS`` at most.
 
     labels: the id column and a label of 0 or 1; rows with a null in either are ignored.
+    An id counts once, however often it is repeated: with its smallest label and first
+    text in order.
     """
     known = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label")).where("id is not null and label in (0, 1)")
-    chosen = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
+    chosen = known.groupBy("id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).dropna(subset=["id"])
-    rows = texts.join(F.broadcast(chosen), "id").sort("id", "text").toPandas()
+    rows = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.first("label").alias("label")).sort("id").toPandas()
     return train(rows.text.tolist(), rows.label.tolist())
 
 

@@ -80,3 +80,10 @@ def test_classifier_on_odd_rows(spark):
         rows = quality_classifier.score_quality(docs, model).collect()
         assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
     assert quality_classifier.score_quality(docs.where(F.lit(False)), model).count() == 0
+
+
+def test_a_repeated_labelled_id_is_one_example(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, None)] * 50 + [(2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (3, None), (None, 1)], "doc_id long, quality int")
+    monkeypatch.setattr(quality_classifier, "train", lambda texts, given: (texts, given))
+    assert quality_classifier.fit(docs, labels) == (["a", None], [0, 1])
