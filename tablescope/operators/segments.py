@@ -106,49 +106,48 @@ def metric_totals(df: DataFrame, metrics: Sequence[str] | None = None) -> DataFr
     return one.select(F.inline(F.array(*rows)))
 
 
-def dimension_performers(
-    df: DataFrame, metric: str | None = None, dimensions: Sequence[str] | None = None, k: int = 3, first: int = 2
+def performers_by_metric(
+    df: DataFrame, metrics: Sequence[str] | None = None, dimensions: Sequence[str] | None = None, k: int = 3, first: int = 2
 ) -> DataFrame:
-    """Per dimension and group: total, count and mean of the metric; rank by
-    total (ties by value); top ``k`` and bottom ``k`` flags. Defaults: the
-    first metric column and the first ``first`` dimension columns."""
-    metric = metric or (metric_columns(df) or [None])[0]
+    """Per metric, dimension and group: total, count and mean of the metric; rank by
+    total (ties by value); top ``k`` and bottom ``k`` flags. Defaults: all metric columns
+    and the first ``first`` dimension columns. One pass groups the table for all of them."""
+    metrics = list(metrics) if metrics is not None else metric_columns(df)
     dimensions = list(dimensions) if dimensions is not None else dimension_columns(df)[:first]
-    if metric is None or not dimensions:
-        raise ValueError("dimension performers need a metric column and a dimension column")
-    require(df, [metric, *dimensions])
-    x = num(df, metric)
-    stacked = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(d).alias("dimension"), q(d).cast("string").alias("group_value"))
-                    for d in dimensions
-                ]
-            )
-        ).alias("dv"),
-        x.alias("x"),
-    ).select("dv.dimension", "dv.group_value", "x")
-    totals = (
-        stacked.where(F.col("group_value").isNotNull())
-        .groupBy("dimension", "group_value")
-        .agg(F.coalesce(F.sum("x"), F.lit(0.0)).alias("total"), F.count("x").alias("n"))
-        .withColumn("mean", F.try_divide(F.col("total"), F.col("n")))
+    if not metrics or not dimensions:
+        raise ValueError("performers need a metric column and a dimension column")
+    require(df, [*metrics, *dimensions])
+    keys = F.array(*[F.struct(F.lit(d).alias("dimension"), q(d).cast("string").alias("group_value")) for d in dimensions])
+    stacked = df.select(F.inline(keys), *[num(df, m).alias(f"x{i}") for i, m in enumerate(metrics)])
+    sums = [F.struct(F.lit(m).alias("metric"), F.coalesce(F.sum(f"x{i}"), F.lit(0.0)).alias("total"), F.count(f"x{i}").alias("n")) for i, m in enumerate(metrics)]
+    groups = stacked.where(F.col("group_value").isNotNull()).groupBy("dimension", "group_value").agg(F.array(*sums).alias("sums"))
+    totals = groups.select("dimension", "group_value", F.inline("sums")).withColumn("mean", F.try_divide(F.col("total"), F.col("n")))
+    ranked = rank_groups(totals, partition_by=["metric", "dimension"])
+    sizes = ranked.groupBy("metric", "dimension").agg(F.count(F.lit(1)).alias("groups"))
+    place = lambda names: F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
+    return (
+        ranked.join(F.broadcast(sizes), ["metric", "dimension"])
+        .orderBy(place(metrics)[F.col("metric")], place(dimensions)[F.col("dimension")], "rank")
+        .select(
+            "metric",
+            "dimension",
+            "group_value",
+            "total",
+            F.col("n").cast("long").alias("n"),
+            "mean",
+            "rank",
+            (F.col("rank") <= k).alias("is_top"),
+            (F.col("rank") > F.col("groups") - k).alias("is_bottom"),
+        )
     )
-    ranked = rank_groups(totals, partition_by=["dimension"])
-    sizes = ranked.groupBy("dimension").agg(F.count(F.lit(1)).alias("groups"))
-    out = ranked.join(F.broadcast(sizes), "dimension")
-    order = F.create_map(*[x for i, d in enumerate(dimensions) for x in (F.lit(d), F.lit(i))])
-    return out.select(
-        "dimension",
-        "group_value",
-        "total",
-        F.col("n").cast("long").alias("n"),
-        "mean",
-        "rank",
-        (F.col("rank") <= k).alias("is_top"),
-        (F.col("rank") > F.col("groups") - k).alias("is_bottom"),
-    ).orderBy(order[F.col("dimension")], "rank")
+
+
+def dimension_performers(
+    df: DataFrame, metric: str | None = None, dimensions: Sequence[str] | None = None, k: int = 3, first: int = 2
+) -> DataFrame:
+    """``performers_by_metric`` for one metric, by default the first metric column."""
+    metrics = [metric] if metric else metric_columns(df)[:1]
+    return performers_by_metric(df, metrics, dimensions, k, first).drop("metric")
 
 
 def _top_share(ranked: DataFrame, n_top) -> DataFrame:

@@ -235,6 +235,11 @@ def ledger_dimension_performers(spark: SparkSession, folder: str) -> DataFrame:
     return segments.dimension_performers(_ledger(spark, folder), "amount", ["region_name", "product_line"])
 
 
+def ledger_metric_performers(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions and product lines ranked by every money column, with the top and bottom three."""
+    return segments.performers_by_metric(_ledger(spark, folder), dimensions=["region_name", "product_line"])
+
+
 def ledger_region_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Share of revenue held by the top fifth of regions."""
     return segments.concentration(_ledger(spark, folder), "region_name", "amount")

@@ -253,3 +253,22 @@ def test_saved_clean_tables_are_not_shared_between_plans(spark, sf001):
     north = ledger.where("region_name = 'North'")
     assert cleaned_table(north).count() < cleaned_table(ledger).count()
     assert cleaned_table(north).count() == cleaned_table(north).count()
+
+
+def test_every_metric_ranks_the_groups_of_every_dimension(spark):
+    rows = [("a", "x", 5.0, 1), ("a", "y", 1.0, None), ("b", "y", 4.0, 9), (None, "y", 2.0, 3), ("c", None, float("nan"), 7)]
+    sales = spark.createDataFrame(rows, "place string, kind string, sales double, cost int")
+    found = segments.performers_by_metric(sales, dimensions=["place", "kind"], k=1).collect()
+    assert [tuple(r) for r in found] == [
+        ("sales", "place", "a", 6.0, 2, 3.0, 1, True, False),
+        ("sales", "place", "b", 4.0, 1, 4.0, 2, False, False),
+        ("sales", "place", "c", 0.0, 0, None, 3, False, True),
+        ("sales", "kind", "y", 7.0, 3, 7 / 3, 1, True, False),
+        ("sales", "kind", "x", 5.0, 1, 5.0, 2, False, True),
+        ("cost", "place", "b", 9.0, 1, 9.0, 1, True, False),
+        ("cost", "place", "c", 7.0, 1, 7.0, 2, False, False),
+        ("cost", "place", "a", 1.0, 1, 1.0, 3, False, True),
+        ("cost", "kind", "y", 12.0, 2, 6.0, 1, True, False),
+        ("cost", "kind", "x", 1.0, 1, 1.0, 2, False, True),
+    ]
+    assert segments.performers_by_metric(sales.limit(0), dimensions=["place"]).count() == 0
