@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import tracemalloc
 import uuid
 import zipfile
 
@@ -16,7 +17,7 @@ from tablescope.sources.jdbc import read_jdbc_table, sample_jdbc_table, sql_quer
 from tablescope.sources.router import read_source, source_kind
 from tablescope.sources.sinks import read_csv_as_text, write_csv
 from tablescope.sources.validation import validate_lines
-from tablescope.sources.workbooks import read_workbooks
+from tablescope.sources.workbooks import first_sheet_rows, read_workbooks
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -141,6 +142,17 @@ def _workbook(rows: list[list[str | None]], sheets: int) -> bytes:
     return buf.getvalue()
 
 
+def test_sheet_rows_are_passed_on_while_the_sheet_is_unpacked():
+    data = _workbook([["id", "name"], *[[str(i), f"text {i}"] for i in range(60_000)]], 1)
+    tracemalloc.start()
+    try:
+        n = sum(len(row) == 2 for _, row in first_sheet_rows(io.BytesIO(data)))
+        held = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 60_001 and held < 25_000_000
+
+
 def test_workbooks_read_first_sheet(spark):
     # Made-up sheet contents for the test.
     header = ["id", "city", "sales"]
