@@ -34,7 +34,7 @@ from tablescope.llm.storage import saved
 from tablescope.llm.word_tokens import WordTokens, vocabulary_file
 
 #: Ids per block, but for a single longer document; bits of a code at most.
-BLOCK_IDS, LONGEST_CODE = 1_000_000, 18
+BLOCK_IDS, LONGEST_CODE = 250_000, 18
 #: Stands for a null document id in a file.
 NO_ID = -(2**63)
 

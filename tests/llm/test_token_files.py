@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -62,3 +63,14 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     assert [(r.doc_id, r.n_tokens) for r in sorted(rows, key=lambda r: r.start)] == [(None, 2), (2, 1), (4, 2), (4, 2)]
     files = token_files.write_tokens(docs.limit(0), work_path(spark, "test-tokens"))
     assert token_files.read_tokens(files).count() == 0
+
+
+def test_a_block_takes_little_memory():
+    ids = np.arange(token_files.BLOCK_IDS) % 700
+    book = Codebook(code_lengths(np.bincount(ids), 12))
+    tracemalloc.start()
+    try:
+        book.encode(ids)
+        assert tracemalloc.get_traced_memory()[1] < 25_000_000
+    finally:
+        tracemalloc.stop()
