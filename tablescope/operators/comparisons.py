@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import num, q, require
@@ -21,6 +21,8 @@ MISSING = "Missing"
 REDUNDANT_BELOW = 1e-9
 # Directions of the correlation matrix with less weight are rounding, not information.
 _NO_WEIGHT = 1e-11
+# So many combinations of one invoice are taken into memory at once.
+LISTED = 1000
 
 
 def drilldown(df: DataFrame, line: str, dimensions: Sequence[str], date: str, amount: str, invoice: str) -> DataFrame:
@@ -28,8 +30,9 @@ def drilldown(df: DataFrame, line: str, dimensions: Sequence[str], date: str, am
     dimensions and the month of ``date``, with all subtotals.
 
     A line id counts once. A missing value is the group Missing; a dimension that a
-    subtotal leaves open holds All. Each invoice is reduced to its combinations first, so
-    distinct invoices are counted without moving the lines once per subtotal.
+    subtotal leaves open holds All. The subtotals of an invoice are listed at once, in
+    order, and the first of each group counts the invoice: so no task keeps a row per line
+    and subtotal. An invoice in more than ``LISTED`` combinations is listed in parts.
     """
     require(df, [line, *dimensions, date, amount, invoice])
     names = [*dimensions, "month"]
@@ -37,19 +40,39 @@ def drilldown(df: DataFrame, line: str, dimensions: Sequence[str], date: str, am
     lines = df.select(
         q(line).alias("_line"), q(invoice).alias("_invoice"), num(df, amount).alias("_x"), *[F.coalesce(v, F.lit(MISSING)).alias(n) for n, v in zip(names, values)]
     ).dropDuplicates(["_line"])
-    sums = [F.sum("_x").alias("_x"), F.sum("_n").alias("_n")]
-    combos = lines.withColumn("_n", F.lit(1)).groupBy("_invoice", *names).agg(*sums).repartition("_invoice")
-    subtotals = F.array(
-        *[
-            F.struct(F.lit(i).alias("_level"), *[(q(n) if kept else F.lit(ALL)).alias(n) for n, kept in zip(names, keep)])
-            for i, keep in enumerate(product([True, False], repeat=len(names)))
-        ]
+    combos = lines.repartition("_invoice").groupBy("_invoice", *names).agg(F.sum("_x").alias("_x"), F.count(F.lit(1)).alias("_n"))
+    same = Window.partitionBy("_invoice")
+    parts = combos.select(
+        "*",
+        F.floor((F.row_number().over(same.orderBy(*map(q, names))) - 1) / LISTED).alias("_part"),
+        F.when(F.count(F.lit(1)).over(same) > LISTED, F.col("_invoice")).alias("_long"),
     )
-    cells = combos.select("_invoice", "_x", "_n", F.inline(subtotals)).groupBy("_invoice", "_level", *names).agg(*sums)
+    listed = parts.groupBy("_invoice", "_part", "_long").agg(F.collect_list(F.struct(*map(q, names), "_x", "_n")).alias("_combos"))
+
+    def subtotal(level: int, keep: Sequence[bool]) -> Column:
+        def cell(combo: Column) -> Column:
+            group = F.struct(F.lit(level).alias("_level"), *[(combo[n] if kept else F.lit(ALL)).alias(n) for n, kept in zip(names, keep)])
+            return F.struct(group.alias("_group"), combo["_x"].alias("_x"), combo["_n"].alias("_n"))
+
+        return F.sort_array(F.transform("_combos", cell))
+
+    def counted(cell: Column, i: Column) -> Column:
+        first = ~cell["_group"].eqNullSafe(F.get("_cells", i - 1)["_group"])
+        return F.struct(cell["_group"].alias("_group"), cell["_x"].alias("_x"), cell["_n"].alias("_n"), first.alias("_first"))
+
+    subtotals = [subtotal(i, keep) for i, keep in enumerate(product([True, False], repeat=len(names)))]
+    cells = listed.select("_invoice", "_long", F.concat(*subtotals).alias("_cells"))
+    sums = [F.sum("_x").alias("_x"), F.sum("_n").alias("_n")]
+    invoices = F.count_if(F.col("_first") & F.col("_invoice").isNotNull())
+    groups = cells.select("_invoice", "_long", F.inline_outer(F.transform("_cells", counted))).groupBy("_long", "_group").agg(*sums, invoices.alias("_invoices"))
     return (
-        cells.groupBy("_level", *names)
-        .agg(F.coalesce(F.sum("_x"), F.lit(0.0)).alias("total"), F.sum("_n").alias("n_lines"), F.count("_invoice").alias("n_invoices"))
-        .drop("_level")
+        groups.groupBy("_group")
+        .agg(
+            F.coalesce(F.sum("_x"), F.lit(0.0)).alias("total"),
+            F.sum("_n").alias("n_lines"),
+            F.sum(F.when(F.col("_long").isNull(), F.col("_invoices")).otherwise(1)).alias("n_invoices"),
+        )
+        .select(*[F.col("_group")[n].alias(n) for n in names], "total", "n_lines", "n_invoices")
     )
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from itertools import product
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablescope.operators import charts, clean, comparisons, features, profile, questions
 
@@ -83,3 +87,27 @@ def test_median_fill_keeps_decimals(spark):
     df = spark.sql("SELECT * FROM VALUES (1.10BD), (2.30BD), (NULL) AS t(d)")
     filled = clean.impute_median(df)
     assert filled.dtypes == df.dtypes and sorted(str(r.d) for r in filled.collect()) == ["1.10", "1.70", "2.30"]
+
+
+def test_drilldown_counts_an_invoice_once_per_group(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pick = [[None, "a", "b"], ["x", "y", "All"], ["2020-01-05", "2020-02-05", None]]
+    rows = [(i // 2, f"n{i // 2 % 7}" if i // 2 % 9 else None, 1.0) for i in range(240)]
+    kinds = [tuple(values[rng.integers(3)] for values in pick) for _ in range(120)]
+    df = spark.createDataFrame([(*r, *kinds[r[0]]) for r in rows], "line long, invoice string, x double, d string, e string, at string").withColumn("at", F.to_timestamp_ntz("at"))
+    want: dict[tuple, list] = {}
+    for line, invoice, x in rows[::2]:
+        d, e, at = kinds[line]
+        for keep in product([True, False], repeat=3):
+            key = (keep, *[v if kept else "All" for v, kept in zip((d or "Missing", e, at[:7] if at else "Missing"), keep)])
+            group = want.setdefault(key, [0.0, 0, set()])
+            group[0], group[1] = group[0] + x, group[1] + 1
+            group[2] |= {invoice} - {None}
+    want_rows = sorted((*key[1:], total, n, len(invoices)) for key, (total, n, invoices) in want.items())
+    for listed in (1000, 2):  # with 2, most invoices are listed in parts
+        monkeypatch.setattr(comparisons, "LISTED", listed)
+        got = comparisons.drilldown(df, "line", ["d", "e"], "at", "x", "invoice")
+        assert sorted(map(tuple, got.collect())) == want_rows
+        # A row per invoice and subtotal would be held in memory or on disk.
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"Aggregate\(keys=\[_invoice[^]]*_level", plan)
