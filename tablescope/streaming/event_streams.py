@@ -8,17 +8,22 @@ and ``late_events`` the other.
 
 When a source falls silent, time stands still and the last results stay open. A row that
 has only a time (a heartbeat) moves it on.
+
+Each batch of arrivals is one version ``<table>/v=<batch id>`` of the result table. It
+holds the batch's results, its late events, and what is still open, which the next batch
+goes on from. A batch that is replayed after a stop writes its own version again.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tablescope.streaming.ledger_streams import VERSION
 
 DELAY = datetime.timedelta(minutes=10)
 #: A click leads to purchases for so long.
@@ -26,163 +31,137 @@ CLICK_LIFE = datetime.timedelta(hours=24)
 #: A session ends after so long without an event.
 SESSION_GAP = datetime.timedelta(minutes=30)
 
-_MICRO = datetime.timedelta(microseconds=1)
-_DAY = 86_400_000_000
-LATE = "late"
+PART = "part"
+RESULT, LATE, OPEN, CLOCK = "result", "late", "open", "clock"
 
 
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970 of a time without time zone."""
-    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
-    return F.unix_date(F.to_date(ts)).cast("long") * _DAY + (seconds * 1_000_000).cast("long")
+@dataclass(frozen=True)
+class EventJob:
+    """A stream of events and what becomes of each batch of it.
 
+    ``step`` takes the new events, the open rows of the batch before, and the times that
+    had passed before and have passed after this batch (null if no event had a time). It
+    gives rows of ``columns``, each with the part of the result table that it belongs to.
+    """
 
-def _time(micros: str) -> Column:
-    """The time without time zone of microseconds since 1970."""
-    since = F.make_dt_interval(F.floor(F.col(micros) / _DAY).cast("int"), F.lit(0), F.lit(0), (F.pmod(F.col(micros), F.lit(_DAY)) / F.lit(1_000_000)).cast("decimal(18,6)"))
-    return F.lit("1970-01-01").cast("timestamp_ntz") + since
-
+    events: DataFrame
+    step: Callable[[DataFrame, DataFrame, Column, Column], DataFrame]
+    columns: str
+
+
+def _part(late: Column, done: Column) -> Column:
+    return F.when(late, LATE).when(done, RESULT).otherwise(OPEN).alias(PART)
+
+
+def _purchases(new: DataFrame, still_open: DataFrame, before: Column, now: Column) -> DataFrame:
+    nothing = [F.lit(None).cast("long").alias("click_id"), F.lit(None).cast("timestamp_ntz").alias("clicked_at")]
+    new = new.where("event_type in ('click', 'purchase')").select("event_id", "user_id", "ts", "value", *nothing, "event_type")
+    known = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    late = F.coalesce(F.col("ts") < before, F.lit(False))
+    apart = new.where(~known & (F.col("event_type") == "purchase")).withColumn(PART, F.lit(RESULT))
+    apart = apart.union(new.where(known & late).withColumn(PART, F.lit(LATE)))
+
+    # Clicks come before the purchases of their moment, the largest id last.
+    is_click = F.col("event_type") == "click"
+    so_far = Window.partitionBy("user_id").orderBy("ts", (~is_click).cast("int"), "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    click = F.last(F.when(is_click, F.struct("event_id", "ts")), ignorenulls=True).over(so_far)
+    rows = still_open.union(new.where(known & ~late)).withColumn("_click", click)
+    passed = F.coalesce(F.col("ts") < now, F.lit(False))  # until then earlier clicks may still arrive
+    led = passed & ~is_click & (F.col("_click.ts") >= F.col("ts") - F.lit(CLICK_LIFE))
+    wanted = ~is_click | F.coalesce(F.col("ts") >= now - F.lit(CLICK_LIFE), F.lit(True))
+    found = rows.where(wanted).select(
+        "event_id", "user_id", "ts", "value",
+        F.when(led, F.col("_click.event_id")).alias("click_id"),
+        F.when(led, F.col("_click.ts")).alias("clicked_at"),
+        "event_type",
+        _part(F.lit(False), passed & ~is_click),
+    )
+    return found.union(apart)
 
-def _per_user(events: DataFrame, step: Callable, columns: str, state: str) -> DataFrame:
-    """Run ``step`` on each user's new events, and again when the time comes that it asked for.
 
-    Spark drops rows whose event time has passed before a function sees them. So each
-    event is followed by a row that has only the time: those rows move the time on and go
-    no further, while the events themselves carry none.
-    """
-    event = [F.col(c) for c in ("event_id", "user_id", "event_type", "value")]
-    at = _micros(F.col("ts"))
-    no_time, no_event = F.lit(None).cast("timestamp"), [F.lit(None).cast(events.schema[c].dataType).alias(c) for c in ("event_id", "user_id", "event_type", "value")]
-    twice = F.array(F.struct(*event, at.alias("at"), no_time.alias("clock")), F.struct(*no_event, F.lit(None).cast("long").alias("at"), F.timestamp_micros(at).alias("clock")))
-    timed = events.where("ts is not null").select(F.inline(twice)).withWatermark("clock", f"{DELAY // _MICRO} microseconds")
-    # The condition names the clock, so it is not moved ahead of the watermark.
-    known = timed.where(F.when(F.col("clock").isNull(), F.col("user_id")).isNotNull())
-    return known.groupBy("user_id").applyInPandasWithState(step, columns, state, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _wake(state: GroupState, values: tuple, at: int | None) -> None:
-    """Keep ``values`` until time passes ``at`` (microseconds), or forget the user."""
-    if at is None:
-        if state.exists:
-            state.remove()
-        return
-    state.update(values)
-    state.setTimeoutTimestamp(max(at // 1000, state.getCurrentWatermarkMs()) + 1)
-
-
-def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    now, life = state.getCurrentWatermarkMs() * 1000, CLICK_LIFE // _MICRO
-    clicks, purchases = [list(zip(*state.get[i : i + n])) for i, n in ((0, 2), (2, 3))] if state.exists else ([], [])
-    out = []
-    for batch in batches:
-        for event, kind, value, at in zip(batch.event_id, batch.event_type, batch.value, batch["at"]):
-            if kind not in ("click", "purchase"):
-                continue
-            if at < now:
-                out.append((event, *key, at, value, None, None, kind, True))
-            elif kind == "click":
-                clicks.append((at, event))
-            else:
-                purchases.append((at, event, value))
-    clicks.sort()
-    purchases.sort(key=lambda p: p[:2])
-    last, waiting = -1, []
-    for at, event, value in purchases:
-        if at >= now:  # earlier clicks may still arrive
-            waiting.append((at, event, value))
-            continue
-        while last + 1 < len(clicks) and clicks[last + 1][0] <= at:
-            last += 1
-        led = last >= 0 and clicks[last][0] >= at - life
-        out.append((event, *key, at, value, clicks[last][1] if led else None, clicks[last][0] if led else None, "purchase", False))
-    first = min([now, *(p[0] for p in waiting)])
-    clicks = [c for c in clicks if c[0] >= first - life]
-    wake = min([*(p[0] for p in waiting), *(c[0] + life for c in clicks)], default=None)
-    columns = [list(c) for c in (*(zip(*clicks) if clicks else ((), ())), *(zip(*waiting) if waiting else ((), (), ())))]
-    _wake(state, tuple(columns), wake)
-    names = ["event_id", "user_id", "at", "value", "click_id", "clicked", "event_type", LATE]
-    if out:
-        yield pd.DataFrame(out, columns=names).astype({"click_id": "Int64", "clicked": "Int64", "value": "float64"})
-
-
-def click_purchases(events: DataFrame) -> DataFrame:
-    """Each purchase with the click that led to it, as a stream.
+def click_purchases(events: DataFrame) -> EventJob:
+    """Each purchase with the click that led to it, as a job for ``run``.
 
     events: a stream with event_id, user_id, ts, event_type and value. The click is the
     user's latest one within ``CLICK_LIFE`` before the purchase or at its time; of clicks
     at one moment, that with the largest id. Purchases without user or time have none.
     Repeated rows are purchases of their own.
     """
-    columns = "event_id long, user_id long, at long, value double, click_id long, clicked long, event_type string, late boolean"
-    state = "clicked array<long>, click_ids array<long>, bought array<long>, purchase_ids array<long>, value array<double>"
-    found = _per_user(events.where("event_type is null or event_type in ('click', 'purchase')"), _match, columns, state)
-    found = found.select("event_id", "user_id", _time("at").alias("ts"), "value", "click_id", _time("clicked").alias("clicked_at"), "event_type", LATE)
-    unmatched = events.where("event_type = 'purchase' and (user_id is null or ts is null)")
-    return found.union(
-        unmatched.select("event_id", "user_id", "ts", "value", F.lit(None).cast("long"), F.lit(None).cast("timestamp_ntz"), "event_type", F.lit(False))
+    columns = "event_id long, user_id long, ts timestamp_ntz, value double, click_id long, clicked_at timestamp_ntz, event_type string"
+    return EventJob(events.where("event_type is null or event_type in ('click', 'purchase')"), _purchases, columns)
+
+
+def _sessions(new: DataFrame, still_open: DataFrame, before: Column, now: Column) -> DataFrame:
+    bought = F.coalesce(F.col("event_type") == "purchase", F.lit(False))
+    value = F.when(bought, F.coalesce(F.nanvl("value", F.lit(0.0)), F.lit(0.0))).otherwise(0.0)
+    late = F.coalesce(F.col("ts") < before, F.lit(False))
+    new = new.where("user_id is not null and ts is not null").select(
+        "user_id", F.col("ts").alias("started_at"), F.col("ts").alias("ended_at"), F.lit(1).cast("long").alias("n_events"),
+        bought.cast("long").alias("n_purchases"), value.alias("purchase_value"), "event_id", late.alias("_late"),
     )
+    apart = new.where("_late").drop("_late").withColumn(PART, F.lit(LATE))
+
+    in_time = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
+    last_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("started_at") - F.col("_last_end") >= F.lit(SESSION_GAP), F.lit(False))
+    rows = still_open.union(new.where("not _late").drop("_late")).withColumn("_last_end", last_end)
+    numbered = rows.withColumn("_session", F.sum(starts.cast("int")).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    sums = [F.sum(c).alias(c) for c in ("n_events", "n_purchases", "purchase_value")]
+    sessions = numbered.groupBy("user_id", "_session").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums)
+    over = F.coalesce(F.col("ended_at") + F.lit(SESSION_GAP) <= now, F.lit(False))
+    found = sessions.select("user_id", "started_at", "ended_at", "n_events", "n_purchases", "purchase_value", F.lit(None).cast("long").alias("event_id"), _part(F.lit(False), over))
+    return found.union(apart)
 
 
-def _sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    now, gap = state.getCurrentWatermarkMs() * 1000, SESSION_GAP // _MICRO
-    parts = list(zip(*state.get)) if state.exists else []
-    out = []
-    for batch in batches:
-        for event, kind, value, at in zip(batch.event_id, batch.event_type, batch.value, batch["at"]):
-            bought = kind == "purchase"
-            part = (at, at, 1, int(bought), value if bought and value == value else 0.0)
-            if at < now:
-                out.append((*key, *part, event, True))
-            else:
-                parts.append(part)
-    sessions: list[tuple] = []
-    for part in sorted(parts):
-        if sessions and part[0] - sessions[-1][1] < gap:
-            start, end, *sums = sessions[-1]
-            sessions[-1] = (start, max(end, part[1]), *(a + b for a, b in zip(sums, part[2:])))
-        else:
-            sessions.append(part)
-    out += [(*key, *session, None, False) for session in sessions if session[1] + gap <= now]
-    still = [session for session in sessions if session[1] + gap > now]
-    _wake(state, tuple(map(list, zip(*still))) or ((),) * 5, still[0][1] + gap if still else None)
-    if out:
-        names = ["user_id", "started", "ended", "n_events", "n_purchases", "purchase_value", "event_id", LATE]
-        yield pd.DataFrame(out, columns=names).astype({"event_id": "Int64"})
-
-
-def user_sessions(events: DataFrame) -> DataFrame:
-    """Closed sessions of each user, as a stream.
+def user_sessions(events: DataFrame) -> EventJob:
+    """Closed sessions of each user, as a job for ``run``.
 
     events: a stream as for ``click_purchases``. A session is a run of one user's events,
     each less than ``SESSION_GAP`` after the one before. Events without user or time are
     left out. purchase_value sums what was bought. A late event is a row of its own, with
     its event_id.
     """
-    columns = "user_id long, started long, ended long, n_events long, n_purchases long, purchase_value double, event_id long, late boolean"
-    state = "started array<long>, ended array<long>, n_events array<long>, n_purchases array<long>, purchase_value array<double>"
-    found = _per_user(events, _sessions, columns, state)
-    return found.select("user_id", _time("started").alias("started_at"), _time("ended").alias("ended_at"), "n_events", "n_purchases", "purchase_value", "event_id", LATE)
+    columns = "user_id long, started_at timestamp_ntz, ended_at timestamp_ntz, n_events long, n_purchases long, purchase_value double, event_id long"
+    return EventJob(events, _sessions, columns)
+
 
+def _time(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
 
-def run(rows: DataFrame, table: str, checkpoint: str) -> None:
+
+def run(job: EventJob, table: str, checkpoint: str) -> None:
     """Process what has arrived into ``table`` and stop; a rerun goes on from the saved progress.
 
-    Rows are written once each, also if a run is stopped at any point. For a job that goes
-    on all the time, start the same sink with a processing-time trigger.
+    Rows are written once each, also if a run is stopped at any point.
     """
-    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(LATE)
-    writer.option("checkpointLocation", checkpoint).option("path", table).trigger(availableNow=True).start().awaitTermination()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        still_open, clock = spark.createDataFrame([], job.columns), None
+        if batch_id:
+            earlier = f"{table}/{VERSION}={batch_id - 1}/{PART}="
+            clock = spark.read.schema("clock string").parquet(earlier + CLOCK).first()["clock"]
+            still_open = spark.read.schema(f"{job.columns}, {PART} string").parquet(f"{table}/{VERSION}={batch_id - 1}").where(F.col(PART) == OPEN).drop(PART)
+        latest = batch.agg(F.greatest(F.max("ts").cast("timestamp_ntz"), _time(clock)).cast("string").alias("latest")).first()["latest"]
+        new = batch.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+        rows = job.step(new, still_open, _time(clock) - F.lit(DELAY), _time(latest) - F.lit(DELAY))
+        time = spark.range(1).select(F.lit(latest).cast("string").alias("clock"), F.lit(CLOCK).alias(PART))
+        rows.unionByName(time, allowMissingColumns=True).write.mode("overwrite").partitionBy(PART).parquet(f"{table}/{VERSION}={batch_id}")
+
+    writer = job.events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _read(rows: DataFrame, table: str, late: bool) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(table).where(F.col(LATE) == late).drop(LATE)
+def _read(job: EventJob, table: str, part: str) -> DataFrame:
+    rows = job.events.sparkSession.read.schema(f"{job.columns}, {VERSION} long, {PART} string").parquet(table)
+    return rows.where(F.col(PART) == part).drop(VERSION, PART)
 
 
-def results(rows: DataFrame, table: str) -> DataFrame:
-    """What ``run`` has written of the stream ``rows``, without late events."""
-    return _read(rows, table, False)
+def results(job: EventJob, table: str) -> DataFrame:
+    """What ``run`` has written of ``job``, without late events."""
+    return _read(job, table, RESULT)
 
 
-def late_events(rows: DataFrame, table: str) -> DataFrame:
+def late_events(job: EventJob, table: str) -> DataFrame:
     """The events that arrived too late to count."""
-    return _read(rows, table, True)
+    return _read(job, table, LATE)

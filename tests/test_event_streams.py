@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.streaming import event_streams
 from tablescope.streaming.ledger_streams import arrivals
@@ -52,3 +53,28 @@ def test_sessions(run_in_two_parts):
     want = [(7, at(0), at(0), 1, 0, 0.0), (7, at(1), at(1), 3, 1, 5.0), (7, at(24.95), at(25.5), 5, 4, 6.0), (8, at(1.4), at(1.4), 1, 1, 2.0), (8, at(25.05), at(25.05), 1, 0, 0.0)]
     assert sorted(tuple(r)[:6] for r in found) == want
     assert [(r.event_id, r.user_id, r.started_at) for r in late] == [(10, 7, at(3))]
+
+
+def plan_of(spark, job) -> str:
+    """The plan of one batch of a job, with nothing open before."""
+    no_time = F.lit(None).cast("timestamp_ntz")
+    rows = job.step(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], job.columns), no_time, no_time)
+    return rows._jdf.queryExecution().toString()
+
+
+def test_purchases_of_all_users_are_matched_together(spark, tmp_path):
+    job = event_streams.click_purchases(arrivals(spark, str(tmp_path), spark.createDataFrame([], SCHEMA).schema))
+    assert "Window" in plan_of(spark, job) and "Pandas" not in plan_of(spark, job)
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    folder, table, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    for rows in FILES:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    job = event_streams.click_purchases(arrivals(spark, folder, spark.createDataFrame([], SCHEMA).schema, files_per_batch=1))
+    event_streams.run(job, table, progress)
+    before = sorted(map(str, event_streams.results(job, table).collect()))
+    for name in ("3", ".3.crc"):  # as if the job had stopped before it noted the last batch as done
+        (tmp_path / "progress" / "commits" / name).unlink()
+    event_streams.run(job, table, progress)
+    assert len(before) == 8 and sorted(map(str, event_streams.results(job, table).collect())) == before
