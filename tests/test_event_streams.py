@@ -67,6 +67,11 @@ def test_purchases_of_all_users_are_matched_together(spark, tmp_path):
     assert "Window" in plan_of(spark, job) and "Pandas" not in plan_of(spark, job)
 
 
+def test_sessions_of_all_users_are_cut_together(spark, tmp_path):
+    job = event_streams.user_sessions(arrivals(spark, str(tmp_path), spark.createDataFrame([], SCHEMA).schema))
+    assert "Window" in plan_of(spark, job) and "Pandas" not in plan_of(spark, job)
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     folder, table, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
     for rows in FILES:
