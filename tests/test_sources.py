@@ -17,7 +17,7 @@ from tablescope.sources.jdbc import read_jdbc_table, sample_jdbc_table, sql_quer
 from tablescope.sources.router import read_source, source_kind
 from tablescope.sources.sinks import read_csv_as_text, write_csv
 from tablescope.sources.validation import validate_lines
-from tablescope.sources.workbooks import first_sheet_rows, read_workbooks
+from tablescope.sources.workbooks import first_sheet_rows, read_workbooks, workbook_cells
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -195,3 +195,11 @@ def test_a_number_with_a_line_break_is_text(spark):
 
     df = spark.createDataFrame([("12\n", "1.5\n", "3"), ("4", "2", "4")], "a string, b string, c string")
     assert infer_types(df) == {"a": "string", "b": "string", "c": "long"}
+
+
+def test_workbooks_are_dealt_out_over_the_cores(spark):
+    # Made-up sheet contents for the test.
+    root = write_files({f"w{i}.xlsx": _workbook([["id"], [str(i)]], 1) for i in range(9)})
+    cells = workbook_cells(spark, root)
+    assert cells.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.cells[0] for r in cells.where("row_no = 1").collect()) == [str(i) for i in range(9)]
