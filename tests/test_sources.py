@@ -197,6 +197,15 @@ def test_a_number_with_a_line_break_is_text(spark):
     assert infer_types(df) == {"a": "string", "b": "string", "c": "long"}
 
 
+def test_files_with_other_headers_are_matched_without_a_shuffle(spark):
+    # Made-up uploads for the test.
+    root = write_files({"a.csv": b"id,city\n1,Oslo\n", "b.csv": b"city,id\nRome,2\n"})
+    df = csv_source.read_csv(spark, root)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "Oslo"), (2, "Rome")]
+
+
 def test_workbooks_are_dealt_out_over_the_cores(spark):
     # Made-up sheet contents for the test.
     root = write_files({f"w{i}.xlsx": _workbook([["id"], [str(i)]], 1) for i in range(9)})
