@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.operators.clean import drop_duplicate_rows, impute_median, impute_mode
+from tablescope.plans.analysis import cleaned_table, save_table
 from tablescope.plans.tables import load
 from tablescope.sources.csv import read_csv
 from tablescope.sources.sinks import write_csv
@@ -29,12 +29,12 @@ class CleanExport:
 def clean_to_csv(df: DataFrame, target: str) -> CleanExport:
     """Fill gaps (medians, modes), drop whole-row repeats, save the result as
     Parquet in the work folder and write it as CSV to ``target``
-    (overwriting; header, no index, spaces in text kept)."""
-    spark = df.sparkSession
-    filled = impute_mode(impute_median(df))
-    saved = work_path(spark, "cleaned")
-    drop_duplicate_rows(filled).write.mode("overwrite").parquet(saved)
-    table = spark.read.parquet(saved)
+    (overwriting; header, no index, spaces in text kept).
+
+    The input is saved first, as finding the fill values takes many passes and
+    a source may be slow to parse."""
+    df = save_table(df, "uncleaned")
+    table = cleaned_table(df)
     write_csv(table, target)
     rows_read = df.count()
     removed = rows_read - table.count()

@@ -12,6 +12,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from tablescope.plans.exports import clean_to_csv
 from tablescope.sources import csv as csv_source
 from tablescope.sources.jdbc import read_jdbc_table, sample_jdbc_table, sql_query
 from tablescope.sources.router import read_source, source_kind
@@ -212,3 +213,19 @@ def test_workbooks_are_dealt_out_over_the_cores(spark):
     cells = workbook_cells(spark, root)
     assert cells.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
     assert sorted(r.cells[0] for r in cells.where("row_no = 1").collect()) == [str(i) for i in range(9)]
+
+
+def test_cleaning_parses_its_source_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def parse(text):
+        parsed.add(1)
+        return float(text) if text else None
+
+    # Made-up values for the test.
+    raw = spark.createDataFrame([("1", "a"), ("3", None), (None, "a"), ("1", "a")], "x string, name string")
+    export = clean_to_csv(raw.select(parse("x").alias("x"), "name"), tempfile.mkdtemp(prefix="tablescope-csv-"))
+    assert parsed.value == 4
+    assert sorted(tuple(r) for r in export.table.collect()) == [(1.0, "a"), (3.0, "a")]
+    assert (export.rows_read, export.repeated_rows_removed) == (4, 2)
