@@ -69,3 +69,12 @@ def test_an_unreadable_result_is_not_taken_for_a_missing_one(spark, tmp_path):
     (table / "v=1" / "part-0.parquet").write_text("not a table")  # deliberately broken for the test
     with pytest.raises(Exception):
         ledger_streams._versions(spark, str(table))
+
+
+def test_a_date_check_matches_its_text_once(spark):
+    check = iso_datetime_ok(F.col("t"))
+    assert str(check).lower().count("rlike") == 1 and "regexp_extract" not in str(check)
+    # Made-up texts for the test, the last four of which are no times.
+    texts = ["2024-02-29", "0000-01-01T23:59", "2024-01-01 12:30:59.5", "2023-02-29", "2024-01-01 24:00", "2024-01-01 12:60", "2024-01-01 12:30:60"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(check).collect()] == [True] * 3 + [False] * 4
