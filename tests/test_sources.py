@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablescope.plans.exports import clean_to_csv
 from tablescope.sources import csv as csv_source
+from tablescope.sources import workbooks
 from tablescope.sources.jdbc import read_jdbc_table, sample_jdbc_table, sql_query
 from tablescope.sources.router import read_source, source_kind
 from tablescope.sources.sinks import read_csv_as_text, write_csv
@@ -215,6 +216,30 @@ def test_workbooks_are_dealt_out_over_the_cores(spark):
     assert sorted(r.cells[0] for r in cells.where("row_no = 1").collect()) == [str(i) for i in range(9)]
 
 
+def test_saved_rows_are_searched_only_for_headers_that_differ(spark, monkeypatch):
+    searched = []
+
+    def merge_headers(headers, parse):
+        searched.append(bool(headers.inputFiles()))
+        return csv_source.merge_headers(headers, parse)
+
+    monkeypatch.setattr(workbooks, "merge_headers", merge_headers)
+    # Made-up sheet contents for the test.
+    first = {"a.xlsx": _workbook([["id", None, "id"], ["1", "x", None], [], ["NA", "x", "5"]], 1), "no_rows.xlsx": _workbook([], 1)}
+    alike = read_workbooks(spark, write_files(first | {"b.xlsx": _workbook([["id", None, "id"], ["2"]], 2)}))
+    assert alike.columns == ["path", "sheet_count", "id", "column_2", "id_2"]
+    assert sorted(map(str, alike.drop("path").collect())) == sorted(
+        f"Row(sheet_count={n}, id={a}, column_2={b!r}, id_2={c})" for n, a, b, c in [(1, 1, "x", None), (1, None, None, None), (1, None, "x", 5), (2, 2, None, None)]
+    )
+    mixed = read_workbooks(spark, write_files(first | {"b.xlsx": _workbook([["city", "id"], ["Oslo", "2"]], 1)}))
+    assert sorted(map(str, mixed.select("id", "city").collect())) == [
+        "Row(id=1, city=None)", "Row(id=2, city='Oslo')", "Row(id=None, city=None)", "Row(id=None, city=None)"
+    ]
+    with pytest.raises(ValueError, match="no workbooks"):
+        read_workbooks(spark, write_files({"notes.txt": b"none"}))
+    assert searched == [False, True, True]
+
+
 def test_cleaning_parses_its_source_once(spark):
     parsed = spark.sparkContext.accumulator(0)
 
