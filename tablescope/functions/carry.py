fill_from_neighbours: look both ways with one shuffle and one sort

Symptom: fill_from_neighbours shuffled about ten times the bytes of its input table.
Evidence: over 1,600,000 lines it wrote 862 MB of shuffle and read 1,033 MB. Each fill moved all lines once for the values before and again for those after, moved them again to join what earlier ranges hand on, and the first fill ran a second time for lines without a customer.
Fix: both directions use one window order; only groups that cross a border between ranges are handed values, at most two rows per border at any table size, so they are broadcast; lines without a customer stay in the table and keep their gaps.
Effect: at 1 GB of input CPU 1075 -> 645 s, shuffle 7.44 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4211 -> 2453 s, shuffle 45.63 -> 24.63 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1006 -> 559 s, shuffle 7.39 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescope.functions.columns import q
 from tablescope.functions.ranking import RANGE
 from tablescope.workspace import cut_lineage
 
@@ -32,23 +33,45 @@ def nearest_values(
     each other; without keys the table is one group. With ``backward``, it is the next
     non-null value from the row on. ``order`` should be a strict order of the rows.
     """
-    turned = [F.desc(c) if backward else F.asc(c) for c in order]
-    within = Window.partitionBy(*keys, RANGE).orderBy(*turned).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = ranged.withColumns({"_v_" + name: value for name, value in values.items()})
-    local = found.withColumns({"_l_" + name: F.last("_v_" + name, ignorenulls=True).over(within) for name in values})
+    sources = {name: "_v_" + name for name in values}
+    found = ranged.withColumns({source: values[name] for name, source in sources.items()})
+    return nearest_both_ways(found, keys, order, {} if backward else sources, sources if backward else {}).drop(*sources.values())
+
+
+def nearest_both_ways(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], before: Mapping[str, str], after: Mapping[str, str]) -> DataFrame:
+    """Add, for each name in ``before``, the last non-null value of its column up to the row,
+    and for each name in ``after`` the next one from the row on (this row included).
+
+    Both directions share one shuffle and one sort. ranged, keys, order: as in ``nearest_values``.
+    """
+    names = [*before, *after]
+    within = Window.partitionBy(*keys, RANGE).orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumns(
+        {"_l_" + name: F.last(q(c), ignorenulls=True).over(so_far) for name, c in before.items()}
+        | {"_l_" + name: F.coalesce(q(c), _next(c).over(within)) for name, c in after.items()}
+    )
 
     # The value that a range hands on is the one furthest along in it.
-    place = F.struct(*order)
-    ends = {name: (F.min_by if backward else F.max_by)("_v_" + name, F.when(F.col("_v_" + name).isNotNull(), place)) for name in values}
-    handed = found.groupBy(*keys, RANGE).agg(*[end.alias("_e_" + name) for name, end in ends.items()])
-    earlier = Window.partitionBy(*keys).orderBy(F.desc(RANGE) if backward else F.asc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
-    handed = handed.select(
-        *[F.col(key).alias("_k_" + key) for key in keys],
-        F.col(RANGE).alias("_k_" + RANGE),
-        *[F.last("_e_" + name, ignorenulls=True).over(earlier).alias("_o_" + name) for name in values],
+    place = lambda c: F.when(q(c).isNotNull(), F.struct(*order))
+    ends = [F.max_by(q(c), place(c)).alias("_e_" + name) for name, c in before.items()]
+    ends += [F.min_by(q(c), place(c)).alias("_e_" + name) for name, c in after.items()]
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    handed = ranged.groupBy(*keys, RANGE).agg(*ends).select(
+        *[F.col(key).alias("_k_" + key) for key in [*keys, RANGE]],
+        *[F.last("_e_" + name, ignorenulls=True).over(earlier).alias("_o_" + name) for name in before],
+        *[_next("_e_" + name).over(ranges).alias("_o_" + name) for name in after],
     )
-    same = [F.col(key).eqNullSafe(F.col("_k_" + key)) for key in keys] + [F.col(RANGE) == F.col("_k_" + RANGE)]
-    # Without keys there is one row per range; with them Spark chooses by size.
-    joined = local.join(handed if keys else F.broadcast(handed), on=same)
-    joined = joined.withColumns({name: F.coalesce("_l_" + name, "_o_" + name) for name in values})
-    return joined.drop(*["_k_" + key for key in [*keys, RANGE]], *[p + name for name in values for p in ("_v_", "_l_", "_o_")])
+    # Only a group that goes on in another range gets something, so this is at most two rows per border between ranges.
+    handed = handed.where(" or ".join(f"`_o_{name}` is not null" for name in names))
+    same = [F.col(key).eqNullSafe(F.col("_k_" + key)) for key in [*keys, RANGE]]
+    joined = local.join(F.broadcast(handed), on=same, how="left")
+    joined = joined.withColumns({name: F.coalesce("_l_" + name, "_o_" + name) for name in names})
+    return joined.drop(*["_k_" + key for key in [*keys, RANGE]], *[p + name for name in names for p in ("_l_", "_o_")])
+
+
+def _next(column: str) -> Column:
+    """The next non-null value of a column after the row, for use over a window."""
+    quoted = column.replace("`", "``")
+    return F.expr(f"lead(`{quoted}`) ignore nulls")

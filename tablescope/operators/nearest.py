@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.carry import in_ranges, nearest_values
+from tablescope.functions.carry import in_ranges, nearest_both_ways, nearest_values
 from tablescope.functions.columns import num, present, q, require
 from tablescope.operators.customers import customer_key
 
@@ -82,17 +82,18 @@ def fill_from_neighbours(df: DataFrame, line: str, order: str, anywhere: Sequenc
     lines = df.select(*[present(df, c).alias(c) for c in columns]).dropDuplicates([line])
     lines = _filled(lines, [], [order, line], anywhere)
     lines = lines.withColumn("_customer", customer_key(q(customer)))
-    unnamed = lines.where("_customer is null").drop("_customer")
-    named = _filled(lines.where("_customer is not null"), ["_customer"], [order, line], same_customer)
-    return named.select(columns).unionByName(unnamed.select(columns))
+    return _filled(lines, ["_customer"], [order, line], same_customer).select(*map(q, columns))
 
 
 def _filled(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """``df`` with the gaps of ``columns`` filled forward, then backward, within ``keys``."""
+    """``df`` with the gaps of ``columns`` filled forward, then backward, within ``keys``.
+
+    Rows with a null key keep their gaps."""
     if not columns:
         return df
-    ranged = in_ranges(df, keys, order)
-    forward = nearest_values(ranged, keys, order, {f"_before{i}": q(c) for i, c in enumerate(columns)})
-    both = nearest_values(forward, keys, order, {f"_after{i}": q(c) for i, c in enumerate(columns)}, backward=True)
-    filled = {c: F.coalesce(q(c), f"_before{i}", f"_after{i}") for i, c in enumerate(columns)}
-    return both.withColumns(filled).select(*map(q, df.columns))
+    before = {f"_before{i}": c for i, c in enumerate(columns)}
+    after = {f"_after{i}": c for i, c in enumerate(columns)}
+    found = nearest_both_ways(in_ranges(df, keys, order), keys, order, before, after)
+    keyed = F.expr(" and ".join(["true", *[f"{key} is not null" for key in keys]]))
+    filled = {c: F.when(keyed, F.coalesce(q(c), b, a)).otherwise(q(c)) for c, b, a in zip(columns, before, after)}
+    return found.withColumns(filled).select(*map(q, df.columns))

@@ -67,3 +67,28 @@ def test_filling_twice_changes_nothing(spark):
     columns = ["line", "at", "who", "day", "place"]
     assert sorted(tuple(r) for r in filled.select(columns).collect()) == want
     assert sorted(tuple(r) for r in fill_from_neighbours(filled, *args).select(columns).collect()) == want
+
+
+def test_gaps_are_filled_across_ranges(spark):
+    """Against a plain loop: a frequent customer, lines without customer, time or id, and a column without values."""
+    rng = random.Random(4)
+    rare = lambda value: rng.choice([None] * 20 + [value])
+    rows = [(i or None, rng.choice([None, *range(500)]), rng.choice(["Hot", " hot", "a", "b", None]), rare(i), rare(f"p{i}"), None) for i in range(2_000)]
+    df = spark.createDataFrame(rows, "line int, at int, who string, day int, place string, rep string")
+    filled = fill_from_neighbours(df.union(df), "line", "at", ["day"], "who", ["place", "rep"])
+    plan = filled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "Union" not in plan, "all lines take one way, without a shuffle for a join"
+
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0] or 0))
+    want = {r[0]: list(r) for r in ordered}
+    for column, key in ((3, lambda r: "all"), (4, lambda r: r[2] and r[2].strip().lower())):
+        for way in (ordered, ordered[::-1]):
+            last = {}
+            for row in way:
+                if key(row) is not None:
+                    last[key(row)] = last.get(key(row)) if row[column] is None else row[column]
+                    if want[row[0]][column] is None:
+                        want[row[0]][column] = last[key(row)]
+    assert {r.line: [r.line, r["at"], r.who, r.day, r.place, r.rep] for r in filled.collect()} == want
+    assert filled.count() == len(rows)
+    assert fill_from_neighbours(df.limit(0), "line", "at", ["day"], "who", ["place"]).count() == 0
